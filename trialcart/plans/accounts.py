@@ -14,6 +14,10 @@ from trialcart.sources import feeds
 from trialcart.sources.requests import parseable
 from trialcart.sources.tables import Tables
 
+PARTNER_ROUTE = "/api/delivery/partner"
+PATCH_ROUTES = ("/api/delivery/partner/bank", "/api/delivery/partner/profile")
+ADDRESS_ROUTES = ("/api/address", "/api/address/:id")
+
 
 def client_profiles(spark: SparkSession, root: str) -> DataFrame:
     return acc.client_profiles(Tables(spark, root).shoppers)
@@ -43,18 +47,20 @@ def client_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def match_accounts_by_phone(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    logins = feeds.phone_requests(unique_requests(spark, root), acc.CLIENT_LOGIN, acc.PARTNER_LOGIN)
+    logins = feeds.phone_requests(unique_requests(spark, root, acc.CLIENT_LOGIN, acc.PARTNER_LOGIN),
+                                  acc.CLIENT_LOGIN, acc.PARTNER_LOGIN)
     return acc.match_accounts_by_phone(logins, t.shoppers, t.couriers)
 
 
 def find_or_create_accounts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    codes = feeds.phone_requests(unique_requests(spark, root), acc.CLIENT_CODE, acc.PARTNER_CODE)
+    codes = feeds.phone_requests(unique_requests(spark, root, acc.CLIENT_CODE, acc.PARTNER_CODE),
+                                 acc.CLIENT_CODE, acc.PARTNER_CODE)
     return acc.find_or_create_accounts(codes, t.shoppers, t.couriers)
 
 
 def partner_records(spark: SparkSession, root: str) -> DataFrame:
-    reqs = parseable(unique_requests(spark, root))
+    reqs = parseable(unique_requests(spark, root, PARTNER_ROUTE))
     return acc.normalize_partner_records(
         reqs.filter((F.col("path") == "/api/delivery/partner") & (F.col("method") == "POST")))
 
@@ -73,16 +79,16 @@ def onboard_partners(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patch_clients(spark: SparkSession, root: str) -> DataFrame:
-    return chg.patch_clients(Tables(spark, root).shoppers, chg.client_patches(unique_requests(spark, root)))[0]
+    return chg.patch_clients(Tables(spark, root).shoppers, chg.client_patches(unique_requests(spark, root, "/api/client")))[0]
 
 
 def patch_partners(spark: SparkSession, root: str) -> DataFrame:
-    return chg.patch_partners(Tables(spark, root).couriers, chg.partner_patches(unique_requests(spark, root)))[0]
+    return chg.patch_partners(Tables(spark, root).couriers, chg.partner_patches(unique_requests(spark, root, *PATCH_ROUTES)))[0]
 
 
 def soft_delete_outcomes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return chg.soft_delete_accounts(chg.delete_requests(unique_requests(spark, root)), t.shoppers, t.couriers)
+    return chg.soft_delete_accounts(chg.delete_requests(unique_requests(spark, root, "/api/client", PARTNER_ROUTE)), t.shoppers, t.couriers)
 
 
 def soft_delete_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -90,12 +96,12 @@ def soft_delete_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_device_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return chg.upsert_device_tokens(chg.device_registrations(unique_requests(spark, root)))[0]
+    return chg.upsert_device_tokens(chg.device_registrations(unique_requests(spark, root, "/api/devices/register")))[0]
 
 
 def address_merge(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return chg.apply_address_changes(Tables(spark, root).addresses,
-                                     chg.address_changes(unique_requests(spark, root)))
+                                     chg.address_changes(unique_requests(spark, root, *ADDRESS_ROUTES)))
 
 
 def apply_address_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -105,11 +111,11 @@ def apply_address_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_intents(spark: SparkSession, root: str) -> DataFrame:
-    return pay.payment_intents(parseable(unique_requests(spark, root)))
+    return pay.payment_intents(parseable(unique_requests(spark, root, "/api/payments/initiate")))
 
 
 def verify_payments(spark: SparkSession, root: str, secret: str = DEFAULT_PAYMENT_SECRET) -> DataFrame:
-    return pay.verify_payments(parseable(unique_requests(spark, root)), secret)
+    return pay.verify_payments(parseable(unique_requests(spark, root, "/api/payments/verify")), secret)
 
 
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trialcart.operators import earnings as ops
 from trialcart.plans.common import DEFAULT_AS_OF, DEFAULT_PERIOD, unique_requests
 from trialcart.sources import feeds
-from trialcart.sources.requests import PERIODS
+from trialcart.sources.requests import EARNINGS_ROUTE, PERIODS
 from trialcart.sources.tables import Tables
 
 
@@ -31,7 +31,7 @@ def courier_earnings_details(spark: SparkSession, root: str, period: str = DEFAU
 
 def earnings_request_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Earnings requests split into answerable ones and rejects with reason."""
-    reqs = feeds.earnings_requests(unique_requests(spark, root))
+    reqs = feeds.earnings_requests(unique_requests(spark, root, EARNINGS_ROUTE))
     reason = (F.when(F.col("partner_id").isNull(), F.lit("missing_partner"))
               .when(~F.coalesce(F.col("period").isin(*PERIODS), F.lit(False)),
                     F.lit("unknown_period")))
