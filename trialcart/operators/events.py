@@ -40,3 +40,20 @@ def bill_events(bills: DataFrame) -> DataFrame:
 def route_events(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Fans each event out to every subscriber of its room."""
     return events.join(subscriptions, "room")
+
+
+def admin_push_targets(company_users: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Non-empty device tokens of each shop's non-deleted admin users (not de-duplicated)."""
+    admins = company_users.filter((F.col("role") == "ADMIN") & ~F.col("deleted").eqNullSafe(True))
+    return (admins.join(tokens.filter(F.coalesce(F.col("token") != "", F.lit(False))), "user_id")
+            .select("company_id", "user_id", "device_id", "token"))
+
+
+def push_outbox(order_events_df: DataFrame, orders_numbered: DataFrame, targets: DataFrame) -> DataFrame:
+    """``Order No <n>`` to every admin device of each ordering shop; none without devices."""
+    shop = F.regexp_extract(F.col("room"), r"^company:(\d+)$", 1).cast("bigint")
+    msgs = (order_events_df.withColumn("company_id", shop)
+            .join(orders_numbered.select("request_id", "group_pos", "order_number"), ["request_id", "group_pos"]))
+    return (msgs.join(targets, "company_id")
+            .select("request_id", "group_pos", "company_id", "device_id", "token",
+                    F.concat(F.lit("Order No "), F.col("order_number").cast("string")).alias("message")))

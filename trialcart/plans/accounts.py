@@ -123,3 +123,78 @@ def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
     names = ["shoppers", "couriers", "courier_earnings", "order_lines", "trynbuys", "products",
              "categories", "variants", "stock_items", "addresses", "shops"]
     return audit.audit_constraints({n: getattr(t, n) for n in names})
+
+
+MASTER_DATA_ROUTES = ("/api/address", "/api/address/:id", "/api/client", "/api/delivery/partner/bank",
+                      "/api/delivery/partner/profile", "/api/delivery/partner", "/api/devices/register")
+
+
+def master_data_changes(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every master-data merge of the log, sharing one read of the changes.
+
+    Returns the new snapshots (``addresses``, ``shoppers``, ``couriers``,
+    ``device_tokens``, ``new_couriers``) and ``report``: one row per change
+    with its outcome and, when rejected, the reason.
+    """
+    t = Tables(spark, root)
+    reqs = validated_requests(spark, root, *MASTER_DATA_ROUTES)
+    reqs = reqs.filter(~((F.col("path") == "/api/client") & ~F.col("method").isin("PATCH", "DELETE"))
+                       & ~((F.col("path") == "/api/address/:id") & ~F.col("method").isin("PUT", "DELETE"))
+                       & ~((F.col("path") == "/api/address") & (F.col("method") != "POST"))
+                       & ~((F.col("path") == "/api/delivery/partner") & ~F.col("method").isin("POST", "DELETE")))
+    reqs = reqs.persist()
+    ok = reqs.filter("accepted").drop("accepted", "reason")
+
+    addresses, addr_out = chg.apply_address_changes(t.addresses, chg.address_changes(ok))
+    addr_ids = chg.address_changes(ok).select("request_id", F.col("id").alias("target_id"))
+    patched_clients, client_rej = chg.patch_clients(t.shoppers, chg.client_patches(ok))
+    patched_partners, partner_rej = chg.patch_partners(t.couriers, chg.partner_patches(ok))
+    deletes = chg.soft_delete_accounts(chg.delete_requests(ok), t.shoppers, t.couriers)
+    tokens, device_rej = chg.upsert_device_tokens(chg.device_registrations(ok))
+    records = acc.normalize_partner_records(
+        parseable(ok).filter((F.col("path") == PARTNER_ROUTE) & (F.col("method") == "POST")))
+    new_couriers, onboard_rej = chg.onboard_partners(records, t.couriers)
+
+    def rejected(df):
+        return df.select("request_id", F.col("reason").alias("why"))
+
+    outcomes = (addr_out.filter(F.col("outcome") == "rejected").select("request_id", F.col("reason").alias("why"))
+                .unionByName(rejected(client_rej)).unionByName(rejected(partner_rej))
+                .unionByName(rejected(device_rej)).unionByName(rejected(onboard_rej))
+                .unionByName(deletes.filter(~F.col("applied"))
+                             .select("request_id", F.lit("unknown_or_deleted").alias("why"))))
+    target = (F.when(F.col("path").isin("/api/address", "/api/address/:id"), F.col("addr_target"))
+              .when(F.col("path") == "/api/client", F.col("client_id"))
+              .when(F.col("path").isin(*PATCH_ROUTES), F.col("partner_id"))
+              .when((F.col("path") == PARTNER_ROUTE) & (F.col("method") == "DELETE"), F.col("partner_id")))
+    report = (reqs.join(addr_ids.withColumnRenamed("target_id", "addr_target"), "request_id", "left")
+              .join(outcomes, "request_id", "left")
+              .select("request_id", "path", "method", target.cast("bigint").alias("target_id"),
+                      F.when(F.col("accepted") & F.col("why").isNull(), F.lit("applied"))
+                      .otherwise(F.lit("rejected")).alias("outcome"),
+                      F.coalesce("reason", "why").alias("reason")))
+    shoppers = chg.deleted_snapshot(
+        t.shoppers.drop("name", "gender", "dob").join(patched_clients.drop("changed"), "id"), deletes, "shopper")
+    couriers = chg.deleted_snapshot(
+        t.couriers.drop(*chg.PARTNER_FIELDS).join(patched_partners, "id"), deletes, "courier")
+    return {"report": report, "addresses": addresses, "shoppers": shoppers, "couriers": couriers,
+            "device_tokens": tokens, "new_couriers": new_couriers}
+
+
+def apply_master_data_changes(spark: SparkSession, root: str) -> DataFrame:
+    return master_data_changes(spark, root)["report"].drop("reason")
+
+
+def write_master_data(spark: SparkSession, root: str, out_root: str) -> None:
+    """Writes new snapshots and the change report under ``out_root``.
+
+    ``out_root`` must differ from ``root``: the stored snapshots are read
+    while the new ones are written.
+    """
+    if out_root.rstrip("/") == root.rstrip("/"):
+        raise ValueError("write the new snapshots to a folder other than the one being read")
+    parts = master_data_changes(spark, root)
+    for name in ("addresses", "shoppers", "couriers", "device_tokens", "new_couriers"):
+        parts[name].write.parquet(f"{out_root}/{name}")
+    parts["report"].write.parquet(f"{out_root}/change_report")
+    parts["report"].filter(F.col("outcome") == "rejected").write.parquet(f"{out_root}/rejected_changes")
