@@ -9,11 +9,12 @@ third of all orders costs no more shuffle than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialcart.functions.money import is_bad_money, parse_money
 from trialcart.functions.periods import period_bounds, period_filter
+from trialcart.operators.ordering import bucketed_row_number, time_desc_nulls_first_bucket
 
 MONEY = {"deliverFees": "delivery_fees", "waitingFees": "waiting_fees", "tips": "tips",
          "surge": "surge"}
@@ -84,10 +85,11 @@ def earnings_details(orders: DataFrame, earnings: DataFrame, period: str, as_of:
     for c in MONEY.values():
         money = money.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
     totals = money.groupBy("partner_id").agg(F.sum("total").alias("courier_total"))
-    w = Window.partitionBy("partner_id").orderBy(F.col("delivery_time").desc_nulls_first(),
-                                                 F.col("trynbuy_id").asc())
-    return (money.join(totals, "partner_id")
-            .withColumn("rank", F.row_number().over(w))
+    ranked = bucketed_row_number(
+        money.join(totals, "partner_id"), ["partner_id"],
+        [F.col("delivery_time").desc_nulls_first(), F.col("trynbuy_id").asc()],
+        time_desc_nulls_first_bucket(F.col("delivery_time"), F.col("trynbuy_id")))
+    return (ranked
             .select("partner_id", "trynbuy_id", "order_number", "order_status", "delivery_time",
                     *MONEY.values(), "distance", "waiting_time", "total", "courier_total", "rank"))
 
