@@ -43,3 +43,11 @@ def courier_earnings_requests(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     good, _ = earnings_request_split(spark, root)
     return ops.earnings_for_requests(good, t.trynbuys, t.courier_earnings)
+
+
+def write_earnings_answers(spark: SparkSession, root: str, out_root: str) -> None:
+    """Writes the answers to earnings requests and the rejected requests with reason."""
+    t = Tables(spark, root)
+    good, bad = earnings_request_split(spark, root)
+    ops.earnings_for_requests(good, t.trynbuys, t.courier_earnings).write.parquet(f"{out_root}/answers")
+    bad.select("request_id", "seq", "partner_id", "period", "reason").write.parquet(f"{out_root}/rejected")
