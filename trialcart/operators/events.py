@@ -57,3 +57,17 @@ def push_outbox(order_events_df: DataFrame, orders_numbered: DataFrame, targets:
     return (msgs.join(targets, "company_id")
             .select("request_id", "group_pos", "company_id", "device_id", "token",
                     F.concat(F.lit("Order No "), F.col("order_number").cast("string")).alias("message")))
+
+
+def order_update_feed(triggers: DataFrame, packing_views: DataFrame) -> DataFrame:
+    """Sends an order's packing document to its shopper's room on every read.
+
+    ``triggers`` carries ``request_id, trynbuy_id`` (reads of a packing view);
+    ``packing_views`` is :func:`trialcart.operators.documents.packing_view`.
+    Works as a stream-static join when ``triggers`` is a stream.
+    """
+    return (triggers.join(packing_views, "trynbuy_id")
+            .select("request_id", "trynbuy_id", room("client", F.col("client_id")).alias("room"),
+                    F.lit("trynbuyUpdate").alias("event"),
+                    F.to_json(F.struct("trynbuy_id", "client_id", "order_status", "waiting_fee",
+                                       "waiting_time", "shops", "returned_line_ids")).alias("payload")))
