@@ -198,6 +198,57 @@ UNION ALL SELECT 'courier_earnings', 'no_parent', id, 'trynbuy_id' FROM courier_
 WHERE trynbuy_id IS NOT NULL AND trynbuy_id NOT IN (SELECT id FROM trynbuys)
 """
 
+CATALOG_BY_SIZE_SQL = """
+WITH elig AS (
+  SELECT v.id AS variant_id, p.company_id
+  FROM variants v JOIN products p ON p.id = v.product_id JOIN shops s ON s.id = p.company_id
+  WHERE v.status AND len(v.images) > 0
+    AND EXISTS (SELECT 1 FROM stock_items i WHERE i.variant_id = v.id AND COALESCE(i.qty, 0) > 0)),
+sizes AS (
+  SELECT variant_id, list_sort(list_distinct(list(size))) AS all_sizes FROM stock_items GROUP BY variant_id)
+SELECT DISTINCT e.company_id, i.size, e.variant_id, z.all_sizes
+FROM elig e
+JOIN stock_items i ON i.variant_id = e.variant_id AND COALESCE(i.qty, 0) > 0 AND i.size IS NOT NULL
+JOIN sizes z ON z.variant_id = e.variant_id
+"""
+
+_ALL_LINES = """
+SELECT l.id AS line_id, l.trynbuy_id, l.line_type, p.company_id
+FROM order_lines l
+JOIN variants v ON v.id = l.variant_id
+JOIN stock_items i ON i.id = l.item_id
+JOIN products p ON p.id = v.product_id
+JOIN shops s ON s.id = p.company_id
+"""
+
+ORDER_LINES_BY_SHOP_SQL = f"""
+WITH l AS ({_ALL_LINES})
+SELECT trynbuy_id, company_id,
+       COALESCE(list_sort(list(line_id) FILTER (WHERE line_type = 'cart')), []::BIGINT[]) AS cart_line_ids,
+       COALESCE(list_sort(list(line_id) FILTER (WHERE line_type = 'returned')), []::BIGINT[]) AS returned_line_ids
+FROM l GROUP BY trynbuy_id, company_id
+"""
+
+ORDER_HISTORY_SQL = f"""
+WITH l AS ({_ALL_LINES}),
+pick AS (SELECT DISTINCT ol.trynbuy_id, v.company_id FROM order_lines ol
+         JOIN variants v ON v.id = ol.variant_id JOIN shops s ON s.id = v.company_id),
+shops_of AS (SELECT trynbuy_id, list_sort(list(company_id)) AS shops FROM pick GROUP BY trynbuy_id),
+ids AS (SELECT trynbuy_id,
+               list_sort(list(line_id) FILTER (WHERE line_type = 'cart')) AS cart_line_ids,
+               list_sort(list(line_id) FILTER (WHERE line_type = 'returned')) AS returned_line_ids
+        FROM l GROUP BY trynbuy_id)
+SELECT t.client_id, t.id AS trynbuy_id, t.created_at, t.order_status,
+       CAST(row_number() OVER (PARTITION BY t.client_id ORDER BY t.created_at DESC, t.id) AS INTEGER) AS rank,
+       COALESCE(so.shops, []::BIGINT[]) AS shops,
+       COALESCE(ids.cart_line_ids, []::BIGINT[]) AS cart_line_ids,
+       COALESCE(ids.returned_line_ids, []::BIGINT[]) AS returned_line_ids
+FROM trynbuys t
+LEFT JOIN shops_of so ON so.trynbuy_id = t.id
+LEFT JOIN ids ON ids.trynbuy_id = t.id
+WHERE t.client_id IS NOT NULL
+"""
+
 # Query name -> reference SQL, for the jobs that have one.
 REFERENCE_SQL = {
     "in_stock_variants": IN_STOCK_VARIANTS_SQL,
@@ -218,4 +269,7 @@ REFERENCE_SQL = {
     "order_returned_lines": ORDER_RETURNED_LINES_SQL,
     "order_pickup_points": ORDER_PICKUP_POINTS_SQL,
     "audit_constraints": AUDIT_CONSTRAINTS_SQL,
+    "catalog_by_size": CATALOG_BY_SIZE_SQL,
+    "order_lines_by_shop": ORDER_LINES_BY_SHOP_SQL,
+    "order_history": ORDER_HISTORY_SQL,
 }
