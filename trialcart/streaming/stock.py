@@ -10,7 +10,10 @@ first time.  One item's group in a fold is bounded by the micro-batch size.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +25,10 @@ from trialcart.streaming.common import BatchFolders, deduplicated, use_rocksdb_s
 from trialcart.streaming.ingest import stream_writer
 from trialcart.streaming.outbox import KEYS_SCHEMA, decide_with_history
 
+# The per-item fold runs in Python workers; ship this module's code with the
+# task so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_SCHEMA = ("item_id bigint, known boolean, remaining int, reserved_lines bigint, "
                 "refused_lines bigint, returned_qty bigint")
 EVENT_SCHEMA = ("item_id bigint, seq bigint, k1 int, k2 int, k3 int, kind string, quantity bigint, "
