@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialcart.llm import bpe, mixing, pii, secrets, simhash, toxicity, urls
+from trialcart.llm import bpe, mixing, near_vectors, nearest, pii, secrets, simhash, toxicity, urls
 from trialcart.sources.tables import table_path
 
 
@@ -35,6 +35,17 @@ def _count(spans: Column, kind: int) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of all embeddings with cosine 0.9 or more."""
+    return near_vectors.near_duplicate_vectors(_table(spark, root, "embeddings").select("vec_id", "embedding"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding."""
+    rows = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    return nearest.nearest(rows, rows.filter("vec_id % 20 = 0"))
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document; words that reveal an entity have the kind ``term``."""
     found = pii.protect(_table(spark, root, "documents"))

@@ -25,7 +25,8 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 # A credential named in other words, such as "my pin code is ...", and the value after it.
 _CONTEXT = re.compile(r"""(?ia)\b(?:pass ?(?:code|phrase|word)?|pwd|pin|credentials?|login|secret|token|key)"""
                       r"""(?:\x20(?:code|key))?\x20*(?:\x20is|\x20was|[:=]|->)\x20*["'`]?([!-~]{6,64})""")
-_MENTION = re.compile(r"(?ia)pass|pwd|pin|credential|login|secret|token|key")
+# A text without any of these names no credential.
+_MENTIONS = ("pass", "pwd", "pin", "credential", "login", "secret", "token", "key")
 
 # Common words of passwords, the most common first.
 COMMON_WORDS = (
@@ -81,7 +82,8 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
     if not text:
         return []
     found = []
-    if _MENTION.search(text):
+    lower = text.lower()
+    if any(word in lower for word in _MENTIONS):
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
         taken = [(a, b) for a, _, b in found]
         for m in _CONTEXT.finditer(text):
