@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix as token ids."""
-    return bpe.encode_texts(docs.select("doc_id", "source", "text"), ranks_path()).drop("text")
+    return bpe.encode_texts(docs.select("doc_id", "source", "text"), ranks_path())
 
 
 STAGES = [

@@ -17,14 +17,14 @@ import base64
 import codecs
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The split pattern that byte-level vocabularies of this family were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -210,7 +210,7 @@ class _Pieces(dict):
 class ByteBpe:
     """Encodes texts and decodes ids by one rank file."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_pieces: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_pieces: int = 400_000):
         self.transducer = Transducer(ranks)
         self._split = regex.compile(pattern).findall
         self._ids = _Pieces(self._encode_piece, max_pieces)
@@ -258,8 +258,26 @@ def tokenizer(path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     return ByteBpe(read_ranks(path), pattern)
 
 
+def _replace_text(docs: DataFrame, new: str, make: Callable[[list[np.ndarray], ByteBpe], list[pa.Array]],
+                  ranks_path: str, pattern: str) -> DataFrame:
+    """``docs`` with ``text`` replaced by columns made from its ids, a thousand texts at a time."""
+    fields = T.StructType.fromDDL(new)
+    kept = docs.drop("text", *fields.names)
+    schema = T.StructType([*kept.schema.fields, *fields.fields])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = tokenizer(ranks_path, pattern)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                made = make([bpe.encode(x.as_py()) for x in part.column(0)], bpe)
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *made], names=schema.names)
+
+    return docs.select("text", *kept.columns).mapInArrow(encode, schema)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with ``n_tokens`` (long), ``ids_sha256`` and ``decoded_sha256``.
+    """``docs`` with ``n_tokens`` (long), ``ids_sha256`` and ``decoded_sha256`` in place of ``text``.
 
     The ids of each whole text are encoded, hashed in decimal joined by blanks,
     decoded again as a stream, and the decoded bytes hashed, so the last column
@@ -267,29 +285,24 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     encoded like empty ones: no tokens.  Columns of ``docs`` with these names
     are replaced.  ``ranks_path`` must be readable where tasks run.
     """
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bpe = tokenizer(ranks_path, pattern)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = bpe.encode(text)
-                back = hashlib.sha256()
-                for part in bpe.decode(ids[at:at + CHUNK] for at in range(0, len(ids), CHUNK)):
-                    back.update(part.encode("utf-8"))
-                rows.append((len(ids), hashlib.sha256(bpe.written(ids).encode()).hexdigest(), back.hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+    def digest(texts: list[np.ndarray], bpe: ByteBpe) -> list[pa.Array]:
+        back = []
+        for ids in texts:
+            hashed = hashlib.sha256()
+            for part in bpe.decode(ids[at:at + CHUNK] for at in range(0, len(ids), CHUNK)):
+                hashed.update(part.encode("utf-8"))
+            back.append(hashed.hexdigest())
+        return [pa.array([len(ids) for ids in texts], pa.int64()),
+                pa.array([hashlib.sha256(bpe.written(ids).encode()).hexdigest() for ids in texts], pa.string()),
+                pa.array(back, pa.string())]
 
-    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
-    coded = docs.drop(*names).withColumn("_coded", digest(F.col("text")))
-    return coded.select("*", "_coded.*").drop("_coded")
+    return _replace_text(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string", digest, ranks_path, pattern)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with ``token_ids`` (array of int), empty for null texts."""
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = tokenizer(ranks_path, pattern)
-        for texts in batches:
-            yield pd.Series([bpe.encode(x) for x in texts])
-    return docs.withColumn("token_ids", ids(F.col("text")))
+    """``docs`` with ``token_ids`` (array of int) in place of ``text``; null texts have none."""
+    def ids(texts: list[np.ndarray], bpe: ByteBpe) -> list[pa.Array]:
+        ends = np.cumsum([0, *map(len, texts)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*texts, np.zeros(0, np.int32)])))]
+
+    return _replace_text(docs, "token_ids array<int>", ids, ranks_path, pattern)

@@ -88,7 +88,7 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count, id checksum and round-trip checksum of every document."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    return bpe.encode_documents(docs, ranks_path()).drop("text")
+    return bpe.encode_documents(docs, ranks_path())
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
