@@ -185,6 +185,15 @@ def apply_master_data_changes(spark: SparkSession, root: str) -> DataFrame:
     return master_data_changes(spark, root)["report"].drop("reason")
 
 
+def largest_ids(spark: SparkSession, root: str) -> tuple[int, int]:
+    """The largest id in use in any stored table, and the largest courier serial number."""
+    t = Tables(spark, root)
+    ids = [getattr(t, n).agg(F.max("id")).first()[0] or 0
+           for n in ("shops", "addresses", "categories", "products", "variants", "stock_items", "shoppers", "couriers",
+                     "trynbuys", "order_lines", "courier_earnings")]
+    return max(ids), t.couriers.agg(F.max("partner_id")).first()[0] or 0
+
+
 def write_master_data(spark: SparkSession, root: str, out_root: str) -> None:
     """Writes new snapshots and the change report under ``out_root``.
 
@@ -194,7 +203,10 @@ def write_master_data(spark: SparkSession, root: str, out_root: str) -> None:
     if out_root.rstrip("/") == root.rstrip("/"):
         raise ValueError("write the new snapshots to a folder other than the one being read")
     parts = master_data_changes(spark, root)
-    for name in ("addresses", "shoppers", "couriers", "device_tokens", "new_couriers"):
+    new_couriers, new_addresses = chg.onboarded_rows(parts.pop("new_couriers"), *largest_ids(spark, root))
+    parts["couriers"] = parts["couriers"].unionByName(new_couriers, allowMissingColumns=True)
+    parts["addresses"] = parts["addresses"].unionByName(new_addresses, allowMissingColumns=True)
+    for name in ("addresses", "shoppers", "couriers", "device_tokens"):
         parts[name].write.parquet(f"{out_root}/{name}")
     parts["report"].write.parquet(f"{out_root}/change_report")
     parts["report"].filter(F.col("outcome") == "rejected").write.parquet(f"{out_root}/rejected_changes")

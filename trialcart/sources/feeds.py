@@ -39,16 +39,17 @@ def search_points(validated: DataFrame) -> DataFrame:
                     p["query"].alias("query")))
 
 
-def route_searches(validated: DataFrame) -> DataFrame:
-    """Accepted route searches with home, cart stops and the router's route.
+def route_searches(requests: DataFrame) -> DataFrame:
+    """Route searches with home, cart stops and the router's route.
 
     ``route`` is a list of ``struct(lat, lng)`` in route order (the body
-    carries ``[lng, lat]`` pairs); null when routing failed.
+    carries ``[lng, lat]`` pairs); null when routing failed.  All requests that
+    parse are read; filter on ``accepted`` first where home and stops are needed.
     """
     body = F.from_json("body", schemas.ROUTE_SEARCH_BODY)
     route = F.transform(body["route"], lambda pair: F.struct(
         F.get(pair, 1).alias("lat"), F.get(pair, 0).alias("lng")))
-    return (_accepted(validated, rq.ROUTE_SEARCH)
+    return (_parsed(requests, rq.ROUTE_SEARCH)
             .select(*KEYS,
                     body["home"]["lat"].try_cast("double").alias("home_lat"),
                     body["home"]["lng"].try_cast("double").alias("home_lng"),
@@ -81,8 +82,8 @@ def settlements(validated: DataFrame) -> DataFrame:
 
 
 def _comma_list(text) -> F.Column:
-    return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), ","), js_trim),
-                    lambda s: s != "")
+    """The parts of a comma list as written, blank ones left out."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), ","), lambda s: js_trim(s) != "")
 
 
 def catalog_requests(requests: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def catalog_requests(requests: DataFrame) -> DataFrame:
     return (_parsed(requests, "/api/products/company/:companyId")
             .select(*KEYS,
                     p["companyId"].try_cast("bigint").alias("company_id"),
-                    F.transform(_comma_list(p["categoryIds"]), lambda s: s.try_cast("bigint"))
+                    F.transform(_comma_list(p["categoryIds"]), lambda s: js_trim(s).try_cast("bigint"))
                     .alias("category_ids"),
                     _comma_list(p["sizes"]).alias("sizes"),
                     p["search"].alias("search"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialcart.functions.text import js_trim
 from trialcart.schemas import PARAMS, table_schema
 from trialcart.sources.tables import table_path
 
@@ -67,7 +68,7 @@ def is_malformed(text: Column) -> Column:
 
 
 def non_blank(text: Column) -> Column:
-    return F.coalesce(F.trim(text) != "", F.lit(False))
+    return F.coalesce(js_trim(text) != "", F.lit(False))
 
 
 def non_empty(text: Column) -> Column:

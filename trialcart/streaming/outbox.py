@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialcart.operators import events, settlement
+from trialcart.session import reliable_checkpoint
 from trialcart.sources import feeds
 from trialcart.sources.requests import validate_requests
 from trialcart.streaming.common import BatchFolders, deduplicated, use_rocksdb_state
 from trialcart.streaming.ingest import stream_writer
 
+ORDER_EVENTS_SCHEMA = ("request_id string, group_pos int, company_pos int, room string, event string, "
+                       "client_id bigint, status string")
+BILL_EVENTS_SCHEMA = "request_id string, room string, event string, payload string"
 KEYS_SCHEMA = "request_id string, trynbuy_id bigint, transaction_id string"
 
 
@@ -28,7 +32,8 @@ def start_order_events(spark: SparkSession, stream: DataFrame, out_root: str, ch
     return stream_writer(orders, checkpoint, available_now).foreachBatch(sink).start()
 
 
-def decide_with_history(batch: DataFrame, shops: DataFrame, history: DataFrame) -> DataFrame:
+def decide_with_history(batch: DataFrame, shops: DataFrame, history: DataFrame,
+                        checkpoint=None) -> DataFrame:
     """Settlement decisions for one micro-batch given earlier accepted bills.
 
     A billed settlement whose order or transaction id was accepted in an
@@ -42,7 +47,7 @@ def decide_with_history(batch: DataFrame, shops: DataFrame, history: DataFrame)
              .unionByName(batch.filter(billed).join(seen_x, "transaction_id", "left_semi").select("request_id"))
              .distinct())
     fresh = batch.join(clash, "request_id", "left_anti")
-    decided = settlement.decide_settlements(fresh, shops)
+    decided = settlement.decide_settlements(fresh, shops, checkpoint)
     rejected = (batch.join(clash, "request_id", "left_semi")
                 .withColumn("billed", F.lit(True)).withColumn("reason", F.lit("repeated_order_or_transaction"))
                 .withColumn("accepted", F.lit(False)))
@@ -63,7 +68,8 @@ def start_bill_events(spark: SparkSession, stream: DataFrame, shops: DataFrame,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        decided = decide_with_history(batch, shops, keys.read_before(batch_id, KEYS_SCHEMA))
+        decided = decide_with_history(batch, shops, keys.read_before(batch_id, KEYS_SCHEMA),
+                                      reliable_checkpoint(spark))
         bills = decided.filter(F.col("accepted") & F.col("billed"))
         keys.write(bills.select("request_id", "trynbuy_id", "transaction_id"), batch_id)
         outbox.write(events.bill_events(bills), batch_id)
