@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -255,7 +256,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 @lru_cache(maxsize=1)
 def tokenizer(path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     """One encoder for each Python process."""
-    return ByteBpe(read_ranks(path), pattern)
+    made = ByteBpe(read_ranks(path), pattern)
+    gc.freeze()  # the tables live as long as the process, so no collection needs to walk them
+    return made
 
 
 def _replace_text(docs: DataFrame, new: str, make: Callable[[list[np.ndarray], ByteBpe], list[pa.Array]],
