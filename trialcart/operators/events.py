@@ -44,7 +44,7 @@ def route_events(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def admin_push_targets(company_users: DataFrame, tokens: DataFrame) -> DataFrame:
     """Non-empty device tokens of each shop's non-deleted admin users (not de-duplicated)."""
-    admins = company_users.filter((F.col("role") == "ADMIN") & ~F.col("deleted").eqNullSafe(True))
+    admins = company_users.filter((F.upper("role") == "ADMIN") & ~F.col("deleted").eqNullSafe(True))
     return (admins.join(tokens.filter(F.coalesce(F.col("token") != "", F.lit(False))), "user_id")
             .select("company_id", "user_id", "device_id", "token"))
 

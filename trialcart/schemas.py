@@ -14,6 +14,7 @@ TABLE_DDL = {
         "category array<string>, storecode int, store_unique_name string, currency string, "
         "plan string, gstin string, upi_id string, status boolean, bill_counter int, "
         "created_at timestamp_ntz"),
+    "company_users": "id bigint, company_id bigint, user_id bigint, role string, deleted boolean",
     "addresses": (
         "id bigint, company_id bigint, client_id bigint, delivery_partner_id bigint, "
         "lat double, lng double, active boolean, created_at timestamp_ntz, "
