@@ -41,3 +41,24 @@ def test_push_targets_are_live_admins_with_tokens(spark):
     tokens = spark.createDataFrame([(5, "d", "t"), (6, "d", "t"), (7, "d", "t"), (8, "d", "")],
                                    "user_id long, device_id string, token string")
     assert [tuple(r) for r in admin_push_targets(users, tokens).collect()] == [(1, 5, "d", "t")]
+
+
+def test_variants_tried_together(spark, monkeypatch):
+    lines = [(1, 10, "cart"), (1, 11, "cart"), (2, 10, "cart"), (2, 11, "cart"), (2, 12, "cart"), (2, 12, "cart"),
+             (3, 10, "cart"), (3, 12, "returned"), (4, None, "cart"), (None, 10, "cart")]
+    table = spark.createDataFrame(lines, "trynbuy_id long, variant_id long, line_type string")
+    want = {(10, 11, 2, 2 / 3, 1), (11, 10, 2, 2 / 3, 1), (10, 12, 1, 1 / 3, 2), (12, 10, 1, 1 / 3, 2),
+            (11, 12, 1, 0.5, 2), (12, 11, 1, 0.5, 1)}
+    assert {tuple(r) for r in reports.tried_together(table).select("variant_id", "other_id", "orders", "score", "rank").collect()} == want
+    monkeypatch.setattr(reports, "ORDER_BLOCK", 1)  # an order cut into blocks gives the same
+    assert {tuple(r) for r in reports.tried_together(table).select("variant_id", "other_id", "orders", "score", "rank").collect()} == want
+
+
+def test_search_gaps_by_term_and_area(spark):
+    searches = spark.createDataFrame(
+        [("a", 1, 12.97, -0.05, " Red_Shirt"), ("b", 1, 12.91, -0.01, "red  shirt"), ("c", None, 12.97, -0.05, "red shirt"),
+         ("d", 2, 12.97, 0.05, "red shirt"), ("e", 3, 12.97, 0.05, "belt")],
+        "request_id string, client_id long, lat double, lng double, query string")
+    matches = spark.createDataFrame([("a", 7), ("a", 7), ("a", 8), ("e", 7)], "request_id string, shop_id long")
+    assert [tuple(r) for r in reports.search_gaps(searches, matches).orderBy("rank").collect()] == [
+        ("red shirt", 129, -1, 3, 1, 2, 2, 1), ("red shirt", 129, 0, 1, 1, 1, 0, 2), ("belt", 129, 0, 1, 1, 0, 1, 3)]

@@ -180,7 +180,7 @@ def orders_by_delivery_day(orders: DataFrame, partner_id: int | None = None,
 
     A ``day`` containing ``:`` is an exact delivery time; otherwise the whole
     calendar day.  Ranked globally by delivery time, latest and undelivered
-    first; the global rank is bucketed by day (and id range for undelivered
+    first; the global rank is bucketed by minute (and id range for undelivered
     orders), so no single task sorts all orders.
     """
     o = orders

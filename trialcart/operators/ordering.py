@@ -75,8 +75,8 @@ def id_range_desc(id_col: Column, width: int = 1 << 16) -> Column:
 def time_desc_nulls_first_bucket(ts: Column, id_col: Column, width: int = 1 << 16) -> Column:
     """Bucket for the order ``ts DESC NULLS FIRST, id ASC``.
 
-    Rows without a time are split further by id range, so a large group of
-    undelivered orders does not land in one bucket either.
+    Days are split by minute, and rows without a time by id range, so neither a
+    busy day nor a large group of undelivered orders lands in one bucket.
     """
-    return F.struct(epoch_day_desc(ts).alias("day"),
+    return F.struct(epoch_day_desc(ts).alias("day"), F.coalesce(-60 * F.hour(ts) - F.minute(ts), F.lit(0)).alias("minute"),
                     F.when(ts.isNull(), F.floor(id_col / width)).otherwise(F.lit(0)).alias("ids"))

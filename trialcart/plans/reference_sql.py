@@ -249,6 +249,19 @@ LEFT JOIN ids ON ids.trynbuy_id = t.id
 WHERE t.client_id IS NOT NULL
 """
 
+TRIED_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT trynbuy_id, variant_id FROM order_lines
+              WHERE line_type = 'cart' AND variant_id IS NOT NULL AND trynbuy_id IS NOT NULL),
+     sizes AS (SELECT variant_id, count(*) AS n FROM held GROUP BY variant_id),
+     pairs AS (SELECT a.variant_id, b.variant_id AS other_id, count(*) AS orders
+               FROM held a JOIN held b ON a.trynbuy_id = b.trynbuy_id AND a.variant_id <> b.variant_id
+               GROUP BY ALL),
+     scored AS (SELECT p.*, orders / (s.n + o.n - orders) AS score
+                FROM pairs p JOIN sizes s ON s.variant_id = p.variant_id JOIN sizes o ON o.variant_id = p.other_id)
+SELECT *, row_number() OVER (PARTITION BY variant_id ORDER BY score DESC, orders DESC, other_id) AS rank
+FROM scored QUALIFY rank <= 10
+"""
+
 # Query name -> reference SQL, for the jobs that have one.
 REFERENCE_SQL = {
     "in_stock_variants": IN_STOCK_VARIANTS_SQL,
@@ -272,4 +285,5 @@ REFERENCE_SQL = {
     "catalog_by_size": CATALOG_BY_SIZE_SQL,
     "order_lines_by_shop": ORDER_LINES_BY_SHOP_SQL,
     "order_history": ORDER_HISTORY_SQL,
+    "tried_together": TRIED_TOGETHER_SQL,
 }

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialcart.operators import events, reports
 from trialcart.operators import settlement as sales
 from trialcart.plans.accounts import upsert_device_tokens
+from trialcart.plans.discovery import search_points, shop_fuzzy_matches
 from trialcart.plans.documents import lines
 from trialcart.plans.settlement import decided
 from trialcart.sources.tables import Tables
@@ -24,3 +25,11 @@ def shop_statements(spark: SparkSession, root: str) -> DataFrame:
 
 def admin_push_targets(spark: SparkSession, root: str) -> DataFrame:
     return events.admin_push_targets(Tables(spark, root).company_users, upsert_device_tokens(spark, root))
+
+
+def tried_together(spark: SparkSession, root: str) -> DataFrame:
+    return reports.tried_together(Tables(spark, root).order_lines)
+
+
+def search_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.search_gaps(search_points(spark, root, "/api/shops/search"), shop_fuzzy_matches(spark, root))

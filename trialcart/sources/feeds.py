@@ -32,7 +32,7 @@ def search_points(validated: DataFrame) -> DataFrame:
     """Accepted location searches: nearby, by category and text search."""
     p = F.from_json("params", schemas.PARAMS)
     return (_accepted(validated, *rq.LOCATION_ROUTES)
-            .select(*KEYS, "path",
+            .select(*KEYS, "client_id", "path",
                     rq.leading_number(p["lat"]).alias("lat"),
                     rq.leading_number(p["lng"]).alias("lng"),
                     p["category"].alias("category"),
