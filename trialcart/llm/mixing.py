@@ -90,10 +90,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: i
     of their own.  Empty and null texts have size 0 and are never taken.
     Columns of ``docs`` with these names are replaced.
     """
-    names = ["size", "source_size", "target", "taken"]
-    sized = (docs.drop(*names).withColumn("size", word_count(F.col("text")))
-             .withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
-    small = materialise(docs.select("source", word_count(F.col("text")).alias("size")).groupBy("source")
+    sized = docs.drop("size", "source_size", "target", "taken").withColumn("size", word_count(F.col("text")))
+    return mix_sized(sized, weights, most_repeats, slots)
+
+
+def mix_sized(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3, slots: int = SLOTS) -> DataFrame:
+    """``mix`` for documents whose ``size`` is known; it reads ``sized`` three times and needs no texts."""
+    sized = sized.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    small = materialise(sized.groupBy("source")
                         .agg(F.sum("size").alias("source_size"))
                         .withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))), "sources")
     targets = materialise(source_targets(small, weights, most_repeats), "targets")

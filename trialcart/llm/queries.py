@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialcart.llm import bpe, mixing, near_vectors, nearest, pii, secrets, simhash, toxicity, urls
+from trialcart.llm.common import materialise
 from trialcart.sources.tables import table_path
 
 
@@ -60,8 +61,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
-    docs = _table(spark, root, "documents").select("doc_id", "source", "text")
-    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken", "source")
+    sizes = _table(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.mix_sized(materialise(sizes, "sizes")).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
