@@ -6,7 +6,7 @@ These frames work on batch and streaming inputs alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,9 +37,34 @@ def bill_events(bills: DataFrame) -> DataFrame:
                         F.lit("bill:success").alias("event"), F.lit("").alias("payload"))
 
 
-def route_events(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Fans each event out to every subscriber of its room."""
-    return events.join(subscriptions, "room")
+def room_members(room_log: DataFrame) -> DataFrame:
+    """``(room, socket_id, joined_at, left_at)``: who was in which room and when.
+
+    A connection stays in its rooms until it disconnects; ``left_at`` is null when
+    it never did.  Joining a room twice counts once, and joins without an id are left out.
+    """
+    later = Window.partitionBy("socket_id").orderBy("received_at").rowsBetween(0, Window.unboundedFollowing)
+    name = (F.when(F.col("action") == "joinCompany", room("company", F.col("company_id")))
+            .when(F.col("action") == "joinClient", room("client", F.col("client_id"))))
+    left = F.min(F.when(F.col("action") == "disconnect", F.col("received_at"))).over(later)
+    return (room_log.withColumn("left_at", left).withColumn("room", name).filter(F.col("room").isNotNull())
+            .groupBy("room", "socket_id", "left_at").agg(F.min("received_at").alias("joined_at")))
+
+
+def route_events(events: DataFrame, members: DataFrame) -> DataFrame:
+    """Fans each event out to every connection that was in its room at ``received_at``.
+
+    Past visits meet only events of the weeks they lasted, so a busy room does not
+    compare each event with everyone who ever joined.
+    """
+    week = lambda at: F.floor(F.unix_date(F.to_date(at)) / 7)
+    past = (members.filter(F.col("left_at").isNotNull())
+            .withColumn("week", F.explode(F.sequence(week("joined_at"), week("left_at")))))
+    there = F.col("received_at") >= F.col("joined_at")
+    met = (events.withColumn("week", week("received_at")).join(past, ["room", "week"])
+           .filter(there & (F.col("received_at") < F.col("left_at"))).drop("week"))
+    return (met.unionByName(events.join(members.filter(F.col("left_at").isNull()), "room").filter(there))
+            .drop("joined_at", "left_at"))
 
 
 def admin_push_targets(company_users: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -62,11 +87,12 @@ def push_outbox(order_events_df: DataFrame, orders_numbered: DataFrame, targets:
 def order_update_feed(triggers: DataFrame, packing_views: DataFrame) -> DataFrame:
     """Sends an order's packing document to its shopper's room on every read.
 
-    ``triggers`` carries ``request_id, trynbuy_id`` (reads of a packing view);
+    ``triggers`` carries ``request_id, trynbuy_id, client_id`` (reads of a packing
+    view); reads of unknown orders or in another shopper's name send nothing.
     ``packing_views`` is :func:`trialcart.operators.documents.packing_view`.
     Works as a stream-static join when ``triggers`` is a stream.
     """
-    return (triggers.join(packing_views, "trynbuy_id")
+    return (triggers.join(packing_views, ["trynbuy_id", "client_id"])
             .select("request_id", "trynbuy_id", room("client", F.col("client_id")).alias("room"),
                     F.lit("trynbuyUpdate").alias("event"),
                     F.to_json(F.struct("trynbuy_id", "client_id", "order_status", "waiting_fee",

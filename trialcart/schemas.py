@@ -52,6 +52,10 @@ TABLE_DDL = {
         "id bigint, trynbuy_id bigint, delivery_partner_id bigint, deliverFees string, "
         "waitingFees string, tips string, surge string, distance double, "
         "waiting_time double, created_at timestamp_ntz"),
+    "packing_reads": "request_id string, received_at timestamp_ntz, trynbuy_id bigint, client_id bigint",
+    "room_log": (
+        "id bigint, received_at timestamp_ntz, socket_id string, action string, company_id bigint, "
+        "client_id bigint"),
     "api_requests": (
         "request_id string, seq bigint, received_at timestamp_ntz, sent_at timestamp_ntz, "
         "method string, path string, params string, body string, client_id bigint, "

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trialcart.operators import events, settlement
+from trialcart.operators import events, orders, settlement
 from trialcart.session import reliable_checkpoint
 from trialcart.sources import feeds
 from trialcart.sources.requests import validate_requests
@@ -16,6 +16,11 @@ from trialcart.streaming.ingest import stream_writer
 ORDER_EVENTS_SCHEMA = ("request_id string, group_pos int, company_pos int, room string, event string, "
                        "client_id bigint, status string")
 BILL_EVENTS_SCHEMA = "request_id string, room string, event string, payload string"
+PUSH_SCHEMA = ("request_id string, group_pos int, company_id bigint, device_id string, token string, "
+               "message string")
+ROUTED_SCHEMA = ("request_id string, group_pos int, company_pos int, room string, event string, "
+                 "received_at timestamp_ntz, socket_id string")
+UPDATES_SCHEMA = "request_id string, trynbuy_id bigint, room string, event string, payload string"
 KEYS_SCHEMA = "request_id string, trynbuy_id bigint, transaction_id string"
 
 
@@ -23,13 +28,13 @@ def start_order_events(spark: SparkSession, stream: DataFrame, out_root: str, ch
                        available_now: bool = True) -> StreamingQuery:
     """One ``checkout:success`` per new order and shop, appended exactly once."""
     use_rocksdb_state(spark)
-    orders = feeds.order_requests(validate_requests(deduplicated(stream)))
+    asked = feeds.order_requests(validate_requests(deduplicated(stream)))
     outbox = BatchFolders(spark, f"{out_root}/outbox")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         outbox.write(events.order_events(batch), batch_id)
 
-    return stream_writer(orders, checkpoint, available_now).foreachBatch(sink).start()
+    return stream_writer(asked, checkpoint, available_now).foreachBatch(sink).start()
 
 
 def decide_with_history(batch: DataFrame, shops: DataFrame, history: DataFrame,
@@ -78,5 +83,64 @@ def start_bill_events(spark: SparkSession, stream: DataFrame, shops: DataFrame,
     return stream_writer(sets, checkpoint, available_now).foreachBatch(sink).start()
 
 
+def start_push_outbox(spark: SparkSession, stream: DataFrame, largest_number: int | None, targets: DataFrame,
+                      out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """A push message per new order, shop and admin device, appended exactly once.
+
+    Order numbers go on after ``largest_number`` from batch to batch; the last one
+    given is kept as state.
+    """
+    use_rocksdb_state(spark)
+    asked = feeds.order_requests(validate_requests(deduplicated(stream)))
+    outbox = BatchFolders(spark, f"{out_root}/outbox")
+    numbers = BatchFolders(spark, f"{out_root}/largest_number")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        known = numbers.read_last(batch_id, "largest int").first()
+        largest = known[0] if known else largest_number or 0
+        numbered = orders.assign_serial_numbers(orders.new_orders(batch), largest)
+        outbox.write(events.push_outbox(events.order_events(batch), numbered, targets), batch_id)
+        numbers.write(batch.agg((F.coalesce(F.sum(F.size("o.groups")), F.lit(0)) + largest).cast("int").alias("largest")),
+                      batch_id)
+        batch.unpersist()
+
+    return stream_writer(asked, checkpoint, available_now).foreachBatch(sink).start()
+
+
+def start_routed_events(spark: SparkSession, stream: DataFrame, shops: DataFrame, members: DataFrame, out_root: str,
+                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Order and bill events, one row for each connection in the room at that time (``events.room_members``)."""
+    use_rocksdb_state(spark)
+    outbox = BatchFolders(spark, f"{out_root}/outbox")
+    keys = BatchFolders(spark, f"{out_root}/accepted_keys")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        decided = decide_with_history(feeds.settlements(batch), shops, keys.read_before(batch_id, KEYS_SCHEMA),
+                                      reliable_checkpoint(spark))
+        bills = decided.filter(F.col("accepted") & F.col("billed"))
+        sent = (events.order_events(feeds.order_requests(batch)).drop("client_id", "status")
+                .unionByName(events.bill_events(bills).drop("payload"), allowMissingColumns=True)
+                .join(batch.select("request_id", "received_at"), "request_id"))
+        keys.write(bills.select("request_id", "trynbuy_id", "transaction_id"), batch_id)
+        outbox.write(events.route_events(sent, members), batch_id)
+        batch.unpersist()
+
+    return stream_writer(validate_requests(deduplicated(stream)), checkpoint, available_now).foreachBatch(sink).start()
+
+
+def start_order_updates(spark: SparkSession, reads: DataFrame, packing_views: DataFrame, out_root: str,
+                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """An order's packing document to its shopper's room for every read of it, appended exactly once."""
+    use_rocksdb_state(spark)
+    outbox = BatchFolders(spark, f"{out_root}/outbox")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        outbox.write(events.order_update_feed(batch, packing_views), batch_id)
+
+    return stream_writer(deduplicated(reads), checkpoint, available_now).foreachBatch(sink).start()
+
+
 def outbox_rows(spark: SparkSession, out_root: str, schema: str) -> DataFrame:
     return BatchFolders(spark, f"{out_root}/outbox").read_all(schema).drop("batch_id")

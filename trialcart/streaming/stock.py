@@ -1,112 +1,55 @@
 """Continuous stock keeping: reservations and restocks with per-item state.
 
 Each micro-batch turns new order lines into reservations and the returned
-items of accepted settlements into restocks, orders them by arrival, and
-folds them per item starting from the item's remaining stock.  The state of
-every touched item is written as a batch-numbered folder; the next batch
-starts from the latest state, or from stored stock for an item seen for the
-first time.  One item's group in a fold is bounded by the micro-batch size.
+items of accepted settlements into restocks, and applies them in arrival
+order from the stock that the batch before left.  The state is one row for
+every item touched so far; each batch reads the last state and writes the next,
+so a batch costs the same however many went before.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trialcart.operators import orders, settlement
+from trialcart.operators import orders
+from trialcart.operators.stock import move_stock, stock_events, stock_totals
+from trialcart.session import reliable_checkpoint
 from trialcart.sources import feeds
 from trialcart.sources.requests import validate_requests
 from trialcart.streaming.common import BatchFolders, deduplicated, use_rocksdb_state
 from trialcart.streaming.ingest import stream_writer
 from trialcart.streaming.outbox import KEYS_SCHEMA, decide_with_history
 
-# The per-item fold runs in Python workers; ship this module's code with the
-# task so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = ("item_id bigint, known boolean, remaining int, reserved_lines bigint, "
-                "refused_lines bigint, returned_qty bigint")
-EVENT_SCHEMA = ("item_id bigint, seq bigint, k1 int, k2 int, k3 int, kind string, quantity bigint, "
-                "known boolean, remaining int, reserved_lines bigint, refused_lines bigint, returned_qty bigint")
-
-
-def stock_events(batch: DataFrame, shops: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reservation and restock events of one batch, and its accepted bill keys."""
-    validated = validate_requests(batch)
-    lines = orders.resolve_cart_items(orders.flatten_order_requests(feeds.order_requests(validated)))
-    reserve = lines.select("item_id", "seq", F.col("group_pos").alias("k1"), F.col("company_pos").alias("k2"),
-                           F.col("item_pos").alias("k3"), F.lit("reserve").alias("kind"),
-                           F.col("quantity").cast("bigint").alias("quantity"))
-    decided = decide_with_history(feeds.settlements(validated), shops, history)
-    back = settlement.returned_lines(decided).join(decided.select("request_id", "seq"), "request_id")
-    restock = back.select("item_id", "seq", F.lit(-1).alias("k1"), F.lit(0).alias("k2"), F.col("pos").alias("k3"),
-                          F.lit("restock").alias("kind"), F.col("quantity").cast("bigint").alias("quantity"))
-    keys = decided.filter(F.col("accepted") & F.col("billed")).select("request_id", "trynbuy_id", "transaction_id")
-    return reserve.unionByName(restock).filter(F.col("item_id").isNotNull()), keys
-
-
-def fold_item(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Applies one item's events in arrival order to its starting state."""
-    pdf = pdf.sort_values(["seq", "k1", "k2", "k3"])
-    first = pdf.iloc[0]
-    known = bool(first["known"])
-    remaining = None if pd.isna(first["remaining"]) else int(first["remaining"])
-    reserved, refused, returned = int(first["reserved_lines"]), int(first["refused_lines"]), int(first["returned_qty"])
-    for kind, qty in zip(pdf["kind"], pdf["quantity"]):
-        q = None if pd.isna(qty) else int(qty)
-        if kind == "reserve":
-            if known and remaining is not None and q is not None and remaining >= q:
-                remaining -= q
-                reserved += 1
-            else:
-                refused += 1
-        else:
-            returned += q or 0
-            if remaining is not None and q is not None:
-                remaining += q
-    return pd.DataFrame([{"item_id": int(first["item_id"]), "known": known,
-                          "remaining": remaining, "reserved_lines": reserved,
-                          "refused_lines": refused, "returned_qty": returned}]).astype(
-        {"remaining": "Int32"})
+STATE_SCHEMA = "item_id bigint, reserved_lines bigint, refused_lines bigint, returned_qty bigint, remaining int"
+COUNTS = ("reserved_lines", "refused_lines", "returned_qty")
 
 
 def start_stock_keeping(spark: SparkSession, stream: DataFrame, items: DataFrame, shops: DataFrame,
                         out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Starts the stream; ``final_stock_state`` reads what it knows under ``out_root``."""
     use_rocksdb_state(spark)
     state = BatchFolders(spark, f"{out_root}/state")
     keys = BatchFolders(spark, f"{out_root}/accepted_keys")
-    stored = items.select(F.col("id").alias("item_id"), F.lit(True).alias("known"),
-                          F.col("qty").alias("remaining"))
+    stored = items.select(F.col("id").alias("item_id"), "qty")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        evts, new_keys = stock_events(batch, shops, keys.read_before(batch_id, KEYS_SCHEMA))
-        prior = state.read_before(batch_id, STATE_SCHEMA)
-        latest = (prior.groupBy("item_id").agg(F.max_by(F.struct(*[c for c in prior.columns
-                                                                  if c not in ("item_id", "batch_id")]),
-                                                        "batch_id").alias("s"))
-                  .select("item_id", "s.*"))
-        touched = evts.select("item_id").distinct()
-        seeded = (touched.join(latest, "item_id", "left")
-                  .join(stored.withColumnRenamed("known", "known0").withColumnRenamed("remaining", "remaining0"),
-                        "item_id", "left")
-                  .select("item_id",
-                          F.when(F.col("known").isNotNull(), F.col("known"))
-                          .otherwise(F.coalesce("known0", F.lit(False))).alias("known"),
-                          F.when(F.col("known").isNotNull(), F.col("remaining"))
-                          .otherwise(F.col("remaining0")).alias("remaining"),
-                          F.coalesce("reserved_lines", F.lit(0)).cast("bigint").alias("reserved_lines"),
-                          F.coalesce("refused_lines", F.lit(0)).cast("bigint").alias("refused_lines"),
-                          F.coalesce("returned_qty", F.lit(0)).cast("bigint").alias("returned_qty")))
-        joined = evts.join(seeded, "item_id")
-        folded = joined.groupBy("item_id").applyInPandas(fold_item, STATE_SCHEMA)
-        keys.write(new_keys, batch_id)
-        state.write(folded, batch_id)
+        validated = validate_requests(batch)
+        decided = decide_with_history(feeds.settlements(validated), shops, keys.read_before(batch_id, KEYS_SCHEMA),
+                                      reliable_checkpoint(spark))
+        lines = orders.resolve_cart_items(orders.flatten_order_requests(feeds.order_requests(validated)))
+        before = state.read_last(batch_id, STATE_SCHEMA)
+        stock = (stored.join(before.select("item_id", "remaining", F.lit(True).alias("moved")), "item_id", "left")
+                 .select("item_id", F.when(F.col("moved"), F.col("remaining")).otherwise(F.col("qty")).alias("qty")))
+        now = stock_totals(move_stock(stock_events(lines, decided), stock)).withColumn("moved", F.lit(True))
+        after = before.alias("b").join(now.alias("n"), "item_id", "full").select(
+            "item_id", *((F.coalesce(f"b.{c}", F.lit(0)) + F.coalesce(f"n.{c}", F.lit(0))).alias(c) for c in COUNTS),
+            F.when(F.col("n.moved"), F.col("n.remaining")).otherwise(F.col("b.remaining")).alias("remaining"))
+        keys.write(decided.filter(F.col("accepted") & F.col("billed"))
+                   .select("request_id", "trynbuy_id", "transaction_id"), batch_id)
+        state.write(after, batch_id)
         batch.unpersist()
 
     return stream_writer(deduplicated(stream), checkpoint, available_now).foreachBatch(sink).start()
@@ -114,8 +57,5 @@ def start_stock_keeping(spark: SparkSession, stream: DataFrame, items: DataFrame
 
 def final_stock_state(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest state of every item the stream has touched."""
-    rows = BatchFolders(spark, f"{out_root}/state").read_all(STATE_SCHEMA)
-    w = Window.partitionBy("item_id").orderBy(F.col("batch_id").desc())
-    latest = rows.withColumn("_n", F.row_number().over(w)).filter("_n = 1")
-    return latest.select("item_id", "reserved_lines", "refused_lines", "returned_qty",
-                         F.col("remaining").alias("final_qty"))
+    return BatchFolders(spark, f"{out_root}/state").read_last(None, STATE_SCHEMA).select(
+        "item_id", *COUNTS, F.col("remaining").alias("final_qty"))
