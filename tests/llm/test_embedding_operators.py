@@ -40,6 +40,18 @@ def test_links_and_components_equal_brute_force(spark, points, rows):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_dense_groups_that_are_linked_are_one_component(spark):
+    draw = np.random.default_rng(4)
+    axes = np.linalg.qr(draw.standard_normal((32, 32)))[0]
+    ends = [axes[0], 0.93 * axes[0] + np.sqrt(1 - 0.93 ** 2) * axes[1]]
+    points = np.vstack([e + 0.01 * draw.standard_normal((300, 32)) for e in ends])
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    got = near_duplicate_vectors(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(unit)], "vec_id long, embedding array<double>"))
+    got = got.toPandas().set_index("vec_id").sort_index()
+    assert (got.component_id == 0).all()
+    assert (got.n_links == (unit @ unit.T >= 0.9).sum(axis=1) - 1).all()
+
+
 def test_nearest_neighbours_reach_the_recall(spark, points, rows):
     table = spark.createDataFrame(rows, SCHEMA)
     got = nearest(table, table.filter("vec_id % 20 = 0"), 10).toPandas()

@@ -1,11 +1,12 @@
 """Near-duplicate embeddings by descent in a neighbour graph.
 
-Each vector keeps a short list of its nearest neighbours so far.  Lists start
-from vectors that lie close in several random orders, and improve by comparing
-the neighbours of a vector with one another.  New random orders audit the
-result: the share of their links that was already known estimates the recall,
-and rounds go on until it suffices.  A vector with more links than its list
-holds has its list enlarged to its whole group, where links are counted.
+Each vector keeps a short list of its nearest neighbours so far, and another of
+those outside its group, so that a dense group does not hide what it is linked
+to.  Lists start from vectors that lie close in several random orders, and
+improve by comparing the neighbours of a vector with one another.  Links come
+from all compared pairs, not only from the lists.  New random orders, of all
+vectors and of a few from each group, audit the result, and rounds go on until
+they join hardly any groups.  Links are counted in whole groups at the end.
 """
 
 from __future__ import annotations
@@ -26,23 +27,47 @@ ORDERS = 12
 WINDOW_ROWS = 256
 EXPLORE = 0.5
 BLOCK_ROWS = 2048
+REPRESENTATIVES = 16
 PAIRS = "a long, b long, cosine double"
+POINTS = "id long, group long, embedding array<double>"
 
 
-def _best(ids: np.ndarray, rows: np.ndarray, neighbours: int, least: float) -> pd.DataFrame:
-    """The nearest others of each row, among these rows, that reach ``least``."""
-    near = rows @ rows.T
-    np.fill_diagonal(near, -2)
-    count = min(neighbours, len(ids) - 1)
-    if count < 1:
-        return pd.DataFrame({"a": ids[:0], "b": ids[:0], "cosine": np.zeros(0)})
-    top = np.argpartition(-near, count - 1, axis=1)[:, :count]
-    cosine = np.take_along_axis(near, top, axis=1)
-    i, j = np.nonzero(cosine >= least)
-    return pd.DataFrame({"a": ids[i], "b": ids[top[i, j]], "cosine": cosine[i, j]})
+def _forest(linked: np.ndarray) -> np.ndarray:
+    """Pairs ``(i, j)`` of links that hold together what the symmetric matrix ``linked`` does."""
+    unseen, pairs = linked.any(axis=1), []
+    while unseen.any():
+        reached = [int(unseen.argmax())]
+        unseen[reached[0]] = False
+        for i in reached:  # grows while it is read
+            new = np.flatnonzero(linked[i] & unseen).tolist()
+            unseen[new] = False
+            pairs += [(i, j) for j in new]
+            reached += new
+    return np.array(pairs, np.int64).reshape(-1, 2)
+
 
+def _best(run: pd.DataFrame, least: float) -> pd.DataFrame:
+    """The nearest others of each row, and the nearest of other groups, that reach ``EXPLORE``.
 
-def _ordered_neighbours(points: DataFrame, seed: int, orders: int) -> DataFrame:
+    All links of cosine >= ``least`` among the rows count, however many a row has:
+    those that hold the rows together are returned too.
+    """
+    ids, groups, rows = run["id"].to_numpy(), run["group"].to_numpy(), stack(run["embedding"])
+    near = rows @ rows.T
+    np.fill_diagonal(near, -2)
+    i, j = _forest(near >= least).T
+    found = [(i, j)]
+    count = min(NEIGHBOURS, len(ids) - 1)
+    same = groups[:, None] == groups[None]
+    for cosine in [near, np.where(same, -2, near)][:1 + (same.sum() > len(ids))] if count else []:
+        top = np.argpartition(-cosine, count - 1, axis=1)[:, :count]
+        i, k = np.nonzero(np.take_along_axis(cosine, top, axis=1) >= EXPLORE)
+        found.append((i, top[i, k]))
+    i, j = np.concatenate(found, axis=1)
+    return pd.DataFrame({"a": ids[i], "b": ids[j], "cosine": near[i, j]})
+
+
+def _ordered_neighbours(points: DataFrame, seed: int, orders: int, least: float) -> DataFrame:
     """Neighbours among rows that stand together when sorted by signs of random projections."""
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -54,29 +79,31 @@ def _ordered_neighbours(points: DataFrame, seed: int, orders: int) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in runs(batches, ["order"], WINDOW_ROWS):
-            yield _best(run["id"].to_numpy(), stack(run["embedding"]), NEIGHBOURS, EXPLORE)
+            yield _best(run, least)
 
-    keyed = points.mapInPandas(keys, "id long, embedding array<double>, order int, code long")
+    keyed = points.mapInPandas(keys, f"{POINTS}, order int, code long")
     return (keyed.repartitionByRange("order", "code", F.xxhash64("id")).sortWithinPartitions("order", "code", F.xxhash64("id"))
             .mapInPandas(compare, PAIRS))
 
 
-def _shortened(pairs: DataFrame) -> DataFrame:
-    """The nearest ``NEIGHBOURS`` of each vector; ties fall by hash, so that no vector is in every list."""
-    order = Window.partitionBy("a").orderBy(F.desc("cosine"), F.xxhash64("a", "b"))
+def _shortened(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The nearest ``NEIGHBOURS`` of each vector in its group and as many outside; ties fall by hash, so that no vector is in every list."""
+    order = Window.partitionBy("a", "apart").orderBy(F.desc("cosine"), F.xxhash64("a", "b"))
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
-    return (both.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("_n", F.row_number().over(order))
-            .filter(F.col("_n") <= NEIGHBOURS).drop("_n"))
+    left, right = points.select(F.col("id").alias("a"), F.col("group").alias("_a")), points.select(F.col("id").alias("b"), F.col("group").alias("_b"))
+    return (both.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).join(left, "a").join(right, "b")
+            .withColumn("apart", F.col("_a") != F.col("_b")).withColumn("_n", F.row_number().over(order))
+            .filter(F.col("_n") <= NEIGHBOURS).select("a", "b", "cosine"))
 
 
-def _joined_neighbours(graph: DataFrame, points: DataFrame) -> DataFrame:
+def _joined_neighbours(graph: DataFrame, points: DataFrame, least: float) -> DataFrame:
     """Compares the neighbours of each vector with one another."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in runs(batches, ["a"], WINDOW_ROWS):
-            yield _best(run["id"].to_numpy(), stack(run["embedding"]), NEIGHBOURS, EXPLORE)
+            yield _best(run, least)
 
     both = graph.select("a", "b").unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    return (both.join(points, both["b"] == points["id"]).select("a", "id", "embedding")
+    return (both.join(points, both["b"] == points["id"]).select("a", "id", "group", "embedding")
             .repartition("a").sortWithinPartitions("a").mapInPandas(compare, PAIRS))
 
 
@@ -84,25 +111,47 @@ def _links(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.filter(F.col("cosine") >= least).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def neighbour_links(points: DataFrame, least: float, recall: float = 0.999, most_rounds: int = 6) -> DataFrame:
-    """Links ``(a, b)`` that hold the groups of vectors with cosine >= ``least`` together."""
-    graph = materialise(_shortened(_ordered_neighbours(points, 0, ORDERS)), "graph")
-    links = materialise(_links(graph, least), "links")
-    for number in range(1, most_rounds + 1):
-        graph = materialise(_shortened(graph.unionByName(_joined_neighbours(graph, points))), "graph")
-        fresh = materialise(_shortened(_ordered_neighbours(points, number, ORDERS)), "audit")
-        held = links.unionByName(_links(graph, least)).distinct()
-        asked = _links(fresh, least)
+def _grouped(points: DataFrame, links: DataFrame) -> DataFrame:
+    """``points`` with the ``group`` that ``links`` put each in."""
+    groups = connected_components(links).select(F.col("node").alias("id"), "component")
+    return materialise(points.select("id", "embedding").join(groups, "id", "left")
+                       .select("id", F.coalesce("component", "id").alias("group"), "embedding"), "grouped")
+
+
+def _representatives(points: DataFrame, seed: int) -> DataFrame:
+    """About ``REPRESENTATIVES`` vectors of each group, others for each seed, so that no group fills a window."""
+    sizes = points.groupBy("group").agg(F.count(F.lit(1)).alias("_size"))
+    return (points.join(sizes, "group").filter(F.pmod(F.xxhash64("id", F.lit(seed)), F.col("_size")) < REPRESENTATIVES)
+            .select("id", "group", "embedding"))
+
+
+def neighbour_links(points: DataFrame, least: float, recall: float = 0.999) -> DataFrame:
+    """Links ``(a, b)`` that hold the groups of vectors with cosine >= ``least`` together.
+
+    Rounds go on until new orders join hardly any groups: at most ``1 - recall``
+    of the joins that are known.  Each further round has joined some, so they end.
+    """
+    points = points.select("id", F.col("id").alias("group"), "embedding")
+    pairs = materialise(_ordered_neighbours(points, 0, ORDERS, least), "pairs")
+    links, number = materialise(_links(pairs, least), "links"), 0
+    graph = materialise(_shortened(pairs, points), "graph")
+    while True:
+        number += 1
+        points = _grouped(points, links)
+        pairs = materialise(_joined_neighbours(graph, points, least), "pairs")
+        links = materialise(links.unionByName(_links(pairs, least)).distinct(), "links")
+        points = _grouped(points, links)
+        fresh = materialise(_ordered_neighbours(points, 2 * number, ORDERS, least).unionByName(
+            _ordered_neighbours(_representatives(points, number), 2 * number + 1, ORDERS, least)), "audit")
         # A link inside a known group is no miss: what counts is which vectors hang together.
-        groups = materialise(connected_components(held), "groups")
-        left, right = groups.toDF("a", "a_group"), groups.toDF("b", "b_group")
-        seen = (asked.join(left, "a", "left").join(right, "b", "left")
-                .agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("a_group") == F.col("b_group")).alias("known")).first())
-        links = materialise(held.unionByName(asked).distinct(), "links")
-        if seen["known"] >= recall * seen["all"]:
-            break
-        graph = materialise(_shortened(graph.unionByName(fresh)), "graph")
-    return links
+        asked = materialise(_links(fresh, least), "asked")
+        left, right = points.select(F.col("id").alias("a"), F.col("group").alias("_a")), points.select(F.col("id").alias("b"), F.col("group").alias("_b"))
+        missed = (asked.join(left, "a").join(right, "b").filter("_a != _b")
+                  .select(F.least("_a", "_b"), F.greatest("_a", "_b")).distinct().count())
+        links = materialise(links.unionByName(asked).distinct(), "links")
+        if missed <= (1 - recall) * points.filter(F.col("id") != F.col("group")).count():
+            return links
+        graph = materialise(_shortened(graph.unionByName(pairs).unionByName(fresh), points), "graph")
 
 
 def _count_links(members: DataFrame, least: float) -> DataFrame:
