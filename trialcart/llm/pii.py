@@ -2,9 +2,9 @@
 
 Emails, IP addresses, payment cards and phone numbers are found by their form.
 They are the protected entities.  Other words can give an entity away too, so
-the corpus is asked how strongly: a word whose presence next to an entity makes
-that entity nearly certain, measured by pointwise mutual information, is removed
-wherever a document names the entity.
+the corpus is asked how strongly: a word whose presence makes an entity next to
+it nearly certain, measured by pointwise mutual information over all documents,
+is removed from every document.
 
 Everything here is built from DataFrame functions.
 """
@@ -29,6 +29,7 @@ PATTERNS = {
 # What a text must hold to be searched at all.
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 WINDOW_WORDS = 6
+BROADCAST_TERMS = 1 << 17
 _WORDS = r"[\p{L}\p{N}]{3,}"
 
 
@@ -80,37 +81,51 @@ def find(docs: DataFrame) -> DataFrame:
     return docs.withColumn("entities", F.array_sort(F.concat(*(_spans(text, k, i) for i, k in enumerate(PATTERNS)))))
 
 
-def revealing_terms(found: DataFrame, least_contexts: int = 3, disclosure: float = 0.8) -> DataFrame:
+def _near(entity: Column) -> Column:
+    """The different words among the ``WINDOW_WORDS`` on each side of an entity."""
+    def words(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(_WORDS), F.lit(0))
+    return F.array_distinct(F.concat(F.reverse(F.slice(F.reverse(words(entity["before"])), 1, WINDOW_WORDS)),
+                                     F.slice(words(entity["after"]), 1, WINDOW_WORDS)))
+
+
+def _words(docs: DataFrame) -> DataFrame:
+    """``(_key, term)``: the different words of each text."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORDS), F.lit(0))
+    return docs.select(_key(docs).alias("_key"), F.explode(F.array_distinct(words)).alias("term"))
+
+
+def revealing_terms(docs: DataFrame, found: DataFrame, least_contexts: int = 3, disclosure: float = 0.8) -> DataFrame:
     """``(kind, value, term)``: words that give an entity away.
 
-    ``found`` holds ``entities``.  A context is the ``WINDOW_WORDS`` words on each side
-    of an entity; equal contexts, as copies of a text have, count once.  With
-    probabilities over all contexts of the corpus, a term reveals an entity when
-    PMI(term; entity) >= ``disclosure`` * IC(entity), IC being the surprise of
-    meeting the entity at all, and both meet in ``least_contexts`` contexts or more.
+    ``found`` holds the ``entities`` of ``docs``.  With probabilities over all
+    documents, a term reveals an entity when PMI(term; entity) >= ``disclosure`` *
+    IC(entity), IC being the surprise of meeting the entity at all.  They meet
+    where the term is one of the ``WINDOW_WORDS`` words on a side of the entity, and
+    must do so in ``least_contexts`` different contexts, as copies of a text prove nothing.
     """
-    near = F.array_distinct(F.concat(
-        F.reverse(F.slice(F.reverse(F.regexp_extract_all(F.lower("e.before"), F.lit(_WORDS), F.lit(0))), 1, WINDOW_WORDS)),
-        F.slice(F.regexp_extract_all(F.lower("e.after"), F.lit(_WORDS), F.lit(0)), 1, WINDOW_WORDS)))
-    contexts = (found.select(F.explode("entities").alias("e"))
-                .select(F.col("e.kind").alias("kind"), F.col("e.value").alias("value"), near.alias("terms")).distinct())
-    contexts = materialise(contexts, "contexts")
-    total = contexts.count()
-    entity = contexts.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n_entity")).filter(F.col("n_entity") >= least_contexts)
-    pairs = (contexts.join(entity, ["kind", "value"]).select("kind", "value", "n_entity", F.explode("terms").alias("term"))
-             .groupBy("kind", "value", "term").agg(F.max("n_entity").alias("n_entity"), F.count(F.lit(1)).alias("n_both"))
-             .filter(F.col("n_both") >= least_contexts))
-    terms = contexts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    pmi = F.log(F.col("n_both") * float(max(total, 1)) / (F.col("n_term") * F.col("n_entity")))
-    surprise = F.log(F.lit(float(max(total, 1))) / F.col("n_entity"))
-    return pairs.join(terms, "term").filter((surprise > 0) & (pmi >= disclosure * surprise)).select("kind", "value", "term")
-
-
-def _terms_of_documents(found: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(_key, pattern)``: for each document that names entities with revealing terms, a pattern of these."""
-    named = found.filter(F.size("entities") > 0).select("_key", F.explode("entities").alias("e")) \
-        .select("_key", "e.kind", "e.value").distinct()
-    return (named.join(terms, ["kind", "value"]).groupBy("_key").agg(F.collect_set("term").alias("terms"))
+    contexts = materialise(found.select(F.explode("entities").alias("e")).select(
+        F.col("e.kind").alias("kind"), F.col("e.value").alias("value"), _near(F.col("e")).alias("terms")).distinct(), "contexts")
+    proven = materialise(contexts.select("kind", "value", F.explode("terms").alias("term")).groupBy("kind", "value", "term")
+                         .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_contexts).drop("n"), "proven")
+    total = float(max(docs.count(), 1))
+    named = F.array_distinct(F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), e["value"].alias("value"))))
+    entity = found.select(F.explode(named).alias("e")).groupBy("e.kind", "e.value").agg(F.count(F.lit(1)).alias("n_entity"))
+    meeting = F.array_distinct(F.flatten(F.transform("entities", lambda e: F.transform(_near(e), lambda t: F.struct(
+        e["kind"].alias("kind"), e["value"].alias("value"), t.alias("term"))))))
+    both = (found.select(F.explode(meeting).alias("m")).groupBy("m.kind", "m.value", "m.term").agg(F.count(F.lit(1)).alias("n_both"))
+            .join(proven, ["kind", "value", "term"]).join(entity, ["kind", "value"]))
+    terms = _words(docs).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    pmi = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_entity")))
+    surprise = F.log(F.lit(total) / F.col("n_entity"))
+    return both.join(terms, "term").filter((surprise > 0) & (pmi >= disclosure * surprise)).select("kind", "value", "term")
+
+
+def _terms_of_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(_key, pattern)``: for each document that holds revealing terms, whether it names the entity or not, a pattern of these."""
+    names = materialise(terms.select("term").distinct(), "names")
+    few = names.count() <= BROADCAST_TERMS
+    return (_words(docs).join(F.broadcast(names) if few else names, "term").groupBy("_key").agg(F.collect_set("term").alias("terms"))
             .select("_key", F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.array_sort("terms"), "|"),
                                      F.lit(r")(?![\p{L}\p{N}])")).alias("pattern")))
 
@@ -127,8 +142,7 @@ def protect(docs: DataFrame, least_contexts: int = 3, disclosure: float = 0.8) -
     code points; ends are exclusive.
     """
     found = materialise(find(docs.select("doc_id", "text")).withColumn("_key", _key(docs)).drop("text"), "entities")
-    patterns = materialise(_terms_of_documents(found, materialise(
-        revealing_terms(found, least_contexts, disclosure), "terms")), "patterns")
+    patterns = materialise(_terms_of_documents(docs, revealing_terms(docs, found, least_contexts, disclosure)), "patterns")
     keyed = docs.select("text", _key(docs).alias("_key")).join(patterns, "_key").dropDuplicates(["_key"])
     hit = F.call_function("regexp_extract_all", F.col("text"), F.col("pattern"), F.lit(0))
     between = F.call_function("split", F.col("text"), F.col("pattern"), F.lit(-1))
@@ -153,8 +167,7 @@ def sanitise(docs: DataFrame, least_contexts: int = 3, disclosure: float = 0.8)
     keyed = docs.withColumn("_key", _key(docs))
     found = materialise(find(docs.select("doc_id", "text")).withColumn("_key", _key(docs)).drop("text")
                         .filter(F.size("entities") > 0), "entities")
-    patterns = materialise(_terms_of_documents(found, materialise(
-        revealing_terms(found, least_contexts, disclosure), "terms")), "patterns")
+    patterns = materialise(_terms_of_documents(docs, revealing_terms(docs, found, least_contexts, disclosure)), "patterns")
 
     def without(text: Column, kind: str) -> Column:
         found_here, between = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)), F.split(text, PATTERNS[kind], -1)
