@@ -166,6 +166,19 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
             .select("a", "b").distinct())
 
 
+def _fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
+    return materialise(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                   fingerprint_column(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+
+
+def _roots(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(fingerprint, first_id, root)``: the smallest ``doc_id`` of each fingerprint, and what names its group."""
+    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
+    groups = connected_components(close_pairs(distinct.select("fingerprint"), max_bits))
+    return (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
+            .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row for each row of ``docs``.
 
@@ -175,28 +188,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     Repeated rows return repeated rows; a null ``doc_id`` is never a
     ``component_id`` unless its whole group has none.
     """
-    prints = materialise(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fingerprint")),
-                         "fingerprints")
-    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
-    groups = connected_components(close_pairs(distinct.select("fingerprint"), max_bits))
-    named = (distinct.join(groups, distinct["fingerprint"] == groups["node"], "left")
-             .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")))
+    prints = _fingerprints(docs, shingle)
+    named = _roots(prints, max_bits)
     least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (prints.join(named.join(least, "root").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that of the smallest ``doc_id``.
+    """``docs`` with one document of each near-duplicate group: that of the smallest ``doc_id``, null last.
 
-    Of several rows with the kept ``doc_id`` one stays.  Rows without a
-    ``doc_id`` are dropped unless their whole group has none.
+    A document is known by its ``doc_id`` and text, so different texts without a
+    ``doc_id``, or with the same one, each stay if they are in groups of their own.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    kept = materialise(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                       .groupBy(F.col("doc_id").alias("_kept")).agg(F.count(F.lit(1)).alias("_rows")), "kept")
+    prints = _fingerprints(docs, shingle)
+    texts = prints.groupBy("fingerprint", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "rows"))
+    kept = materialise(texts.join(_roots(prints, max_bits), "fingerprint").groupBy("root").agg(first.alias("k"))
+                       .select(F.col("k.doc_id").alias("_id"), F.col("k.text_hash").alias("_hash"), F.col("k.rows").alias("_rows")), "kept")
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+
+    def those(chosen: DataFrame) -> DataFrame:
+        return hashed.join(chosen, (F.col("_text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+
     again = materialise(kept.filter("_rows > 1"), "repeated")
-    once = kept.filter("_rows = 1")
-    return (docs.join(once, F.col("doc_id").eqNullSafe(once["_kept"]), "left_semi")
-            .unionByName(docs.join(again, F.col("doc_id").eqNullSafe(again["_kept"]), "left_semi")
-                         .dropDuplicates(["doc_id"])))
+    return those(kept.filter("_rows = 1")).unionByName(those(again).dropDuplicates(["doc_id", "_text_hash"])).drop("_text_hash")
