@@ -34,13 +34,13 @@ def generalise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The texts of the mix, repeated as often as it takes them."""
-    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """The texts of the mix in its order, repeated as often as it takes them."""
+    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long")).orderBy("slot")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix as token ids."""
-    return bpe.encode_texts(docs.select("doc_id", "source", "text"), ranks_path())
+    """The mix as token ids; ``slot`` gives their order."""
+    return bpe.encode_texts(docs.select("slot", "doc_id", "source", "text"), ranks_path())
 
 
 STAGES = [

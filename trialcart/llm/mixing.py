@@ -82,15 +82,17 @@ def schedule(targets: DataFrame, slots: int = SLOTS, most_repeats: int = 3) -> D
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3, slots: int = SLOTS) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``.
+    """``docs`` with ``size``, ``source_size``, ``target``, ``taken`` and ``slots``.
 
     ``taken`` counts the words of a document that the mix takes, repeats
     included; it never exceeds ``most_repeats`` times its ``size``.  Documents are
     shuffled by a hash of ``doc_id``, so reruns agree; repeated rows are documents
     of their own.  Empty and null texts have size 0 and are never taken.
+    ``slots`` has the place in the mix for each time a document is taken: the slot
+    that takes the block in which the document begins.
     Columns of ``docs`` with these names are replaced.
     """
-    sized = docs.drop("size", "source_size", "target", "taken").withColumn("size", word_count(F.col("text")))
+    sized = docs.drop("size", "source_size", "target", "taken", "slots").withColumn("size", word_count(F.col("text")))
     return mix_sized(sized, weights, most_repeats, slots)
 
 
@@ -101,10 +103,10 @@ def mix_sized(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_rep
                         .agg(F.sum("size").alias("source_size"))
                         .withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))), "sources")
     targets = materialise(source_targets(small, weights, most_repeats), "targets")
-    times = (schedule(targets, slots, most_repeats).groupBy("source_key", "block").agg(F.max("blocks").alias("blocks"),
-                                                                                     F.count(F.lit(1)).alias("times")))
+    takers = materialise(schedule(targets, slots, most_repeats).groupBy("source_key", "block").agg(
+        F.max("blocks").alias("blocks"), F.array_sort(F.collect_list("slot")).alias("slots")), "takers")
     # Slots take blocks in turn: all blocks some number of times, then the first ones once more.
-    drawn = materialise(times.groupBy("source_key").agg(F.max("blocks").alias("blocks"), F.sum("times").alias("drawn"))
+    drawn = materialise(takers.groupBy("source_key").agg(F.max("blocks").alias("blocks"), F.sum(F.size("slots")).alias("drawn"))
                         .join(targets, "source_key", "right").select(
         F.col("source_key").alias("_source"), "source_size", "target", F.coalesce("blocks", F.lit(1)).alias("_blocks"),
         F.coalesce("drawn", F.lit(0)).alias("_drawn")), "drawn")
@@ -112,14 +114,21 @@ def mix_sized(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_rep
     placed = bucketed_running_sum(sized.withColumn("_order", mixed), ["_source"], [F.col("_order"), F.col("doc_id")],
                                   F.shiftrightunsigned("_order", 64 - SHUFFLE_BUCKETS.bit_length() + 1), F.col("size"), "_end")
     # The first words of the shuffled source that the last, unfinished pass takes.
-    rest = F.ceil((F.col("_drawn") % F.col("_blocks")) * F.col("source_size") / F.col("_blocks"))
+    rest = F.expr("((_drawn % _blocks) * source_size + _blocks - 1) div _blocks")
     part = F.greatest(F.lit(0), F.least("size", rest - (F.col("_end") - F.col("size"))))
     taken = (F.floor(F.col("_drawn") / F.col("_blocks")) * F.col("size") + part).cast("long")
-    return placed.join(drawn, "_source").withColumn("taken", taken).drop("_source", "_order", "_end", "_blocks", "_drawn")
+    # As many rows as the schedule has blocks, whatever the size of the data.
+    places = F.broadcast(takers.select(F.col("source_key").alias("_source"), F.col("block").alias("_block"), F.col("slots").alias("_slots")))
+    return (placed.join(drawn, "_source").withColumn("taken", taken)
+            .withColumn("_block", F.expr("(_end - size) * _blocks div greatest(source_size, 1)")).join(places, ["_source", "_block"], "left")
+            .withColumn("slots", F.when(F.col("taken") > 0, F.col("_slots")).otherwise(F.array().cast("array<bigint>")))
+            .drop("_source", "_order", "_end", "_blocks", "_drawn", "_block", "_slots"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
-    """The documents of the mix: each text once for every time it is taken.
+    """The documents of the mix: each text once for every time it is taken, with its ``slot``.
+
+    Sorted by ``slot``, every stretch holds the sources in nearly the target shares.
 
     A document that the mix takes only in part, one at most for each source, is
     cut after the last word taken.
@@ -127,7 +136,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     mixed = mix(docs, weights, most_repeats)
     whole, rest = F.floor(F.col("taken") / F.col("size")).cast("int"), (F.col("taken") % F.col("size")).cast("int")
     start = F.concat(F.lit(r"(?s)^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), rest.cast("string"), F.lit("}+"))
-    texts = F.concat(F.array_repeat("text", whole),
-                     F.when(rest > 0, F.array(F.call_function("regexp_extract", F.col("text"), start, F.lit(0)))).otherwise(F.array().cast("array<string>")))
-    return (mixed.filter("taken > 0").withColumn("_text", F.explode(texts))
-            .select(*(F.col("_text").alias("text") if c == "text" else F.col(c) for c in docs.columns)))
+    text = F.when(F.col("_pass") < F.col("_whole"), F.col("text")).otherwise(
+        F.call_function("regexp_extract", F.col("text"), start, F.lit(0)))
+    return (mixed.filter("taken > 0").select("*", whole.alias("_whole"), F.posexplode("slots").alias("_pass", "slot"))
+            .select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "slot"), "slot"))
