@@ -23,8 +23,8 @@ _ASSIGN = re.compile(r"""(?ia)(?:password|passwd|secret|token|api_?key)["']?\x20
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 # A credential named in other words, such as "my pin code is ...", and the value after it.
-_CONTEXT = re.compile(r"""(?ia)\b(?:pass ?(?:code|phrase|word)?|pwd|pin|credentials?|login|secret|token|key)"""
-                      r"""(?:\x20(?:code|key))?\x20*(?:\x20is|\x20was|[:=]|->)\x20*["'`]?([!-~]{6,64})""")
+_CONTEXT = re.compile(r"""(?ia)(?<![a-z0-9])(?:pass ?(?:code|phrase|word)?|pwd|pin|credentials?|login|secret|token|key)"""
+                      r"""(?:\x20(?:code|key))?["'`]?\x20*(?:\x20is|\x20was|[:=]|->)\x20*["'`]?([!-~]{6,})""")
 # A text without any of these names no credential.
 _MENTIONS = ("pass", "pwd", "pin", "credential", "login", "secret", "token", "key")
 
@@ -46,21 +46,27 @@ _WALKS = " ".join(_KEY_ROWS + tuple(r[::-1] for r in _KEY_ROWS))
 _DATE = re.compile(r"(?:19|20)\d\d|\d{1,2}[-/.]\d{1,2}[-/.]\d{2,4}|(?:[0-3]\d[01]\d|[01]\d[0-3]\d)(?:19|20)?\d\d")
 _PLAIN = str.maketrans("430157@$!", "aeoistasi")
 LEAST_GUESSES = 12.0
+_LONGEST_PART = 24
 
 
-@lru_cache(maxsize=1 << 16)
-def guesses(value: str) -> float:
+def guesses(value: str, enough: float = float("inf")) -> float:
     """The logarithm to base 10 of the guesses that ``value`` takes.
 
     ``cheapest[i]`` is the least cost of the first i characters; each step adds
-    one segment of up to 24 characters, whose cost is that of its kind, and a
-    little for each further segment, as a guesser must try their order.
+    one segment of up to ``_LONGEST_PART`` characters, or a repeat of any length, whose
+    cost is that of its kind, and a little for each further segment, as a guesser
+    must try their order.  Once it is certain that the value takes ``enough``, the
+    rest is not read and a lower bound is returned.
     """
-    lower, cheapest = value.lower(), [0.0]
+    lower, cheapest, same = value.lower(), [0.0], 0
     plain = lower.translate(_PLAIN)
     for end in range(1, len(value) + 1):
         best = cheapest[end - 1] + (1.0 if value[end - 1].isdigit() else 1.42 if value[end - 1].islower() else 1.8)
-        for start in range(max(0, end - 24), end - 2):
+        if lower[end - 1] != lower[same]:
+            same = end - 1
+        if end - same > _LONGEST_PART:
+            best = min(best, cheapest[same] + 1.7 + log10(end - same))
+        for start in range(max(0, end - _LONGEST_PART), end - 2):
             part, cost = lower[start:end], None
             rank = _RANKS.get(part) or _RANKS.get(plain[start:end])
             if rank:
@@ -74,9 +80,17 @@ def guesses(value: str) -> float:
             if cost is not None:
                 best = min(best, cheapest[start] + cost + 0.3)
         cheapest.append(best)
+        # Every way to the end stops at one of these places, unless a repeat began before them.
+        if best >= enough and end - same < _LONGEST_PART and min(cheapest[-_LONGEST_PART - 1:]) >= enough:
+            return min(cheapest[-_LONGEST_PART - 1:])
     return cheapest[-1]
 
 
+@lru_cache(maxsize=1 << 16)
+def _short_guesses(value: str, enough: float) -> float:
+    return guesses(value, enough)
+
+
 def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of all secrets in order; ``kind`` counts in ``KINDS``.  A null text has none."""
     if not text:
@@ -89,7 +103,8 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
         for m in _CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:!?)\"'`")
             start, end = m.start(1), m.start(1) + len(value)
-            if guesses(value) >= least_guesses and not any(a < end and start < b for a, b in taken):
+            cost = (_short_guesses if len(value) <= 64 else guesses)(value, least_guesses)
+            if cost >= least_guesses and not any(a < end and start < b for a, b in taken):
                 found.append((start, 3, end))
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
