@@ -51,92 +51,86 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     return tried.select("source_key", "source_size", F.least("most", F.col("weight") * common).alias("target"))
 
 
-def schedule(targets: DataFrame, slots: int = SLOTS, most_repeats: int = 3) -> DataFrame:
+def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
     """``(slot, source_key, block, blocks, pass_no)``: what each slot of the mix takes.
 
-    A source has ``blocks`` blocks, each close to the mix divided by ``slots``.
-    Slots are as many as ``slots`` asks for, whatever the size of the data, so
-    the table is small.  A slot whose source has given every block
-    ``most_repeats`` times stays empty.
+    A source has ``blocks`` blocks, each close to the mix divided by ``slots``, and
+    as many slots as its target needs.  The golden-ratio points of all slots are
+    ranked; a source owns a run of these ranks as long as its slots are many, so
+    even the smallest source gets all of them.  There are about ``slots`` slots, or a few
+    for each source if those are more.  Without any words there are none.
     """
-    spark = targets.sparkSession
     everything = Window.partitionBy()
     block_words = F.greatest(F.sum("source_size").over(everything) / slots, F.lit(1.0))
-    cut = (targets.filter("source_size > 0 AND target > 0")
+    cut = (targets.filter("source_size > 0 AND words > 0")
            .withColumn("blocks", F.ceil(F.col("source_size") / block_words).cast("long"))
-           .withColumn("share", F.col("target") * F.col("blocks") / F.col("source_size")))
-    upto = Window.orderBy("source_key").rowsBetween(Window.unboundedPreceding, 0)
-    ends = (cut.withColumn("upto", F.sum("share").over(upto)).withColumn("all", F.sum("share").over(everything))
-            .agg(F.array_sort(F.collect_list(F.struct("upto", "source_key", "blocks"))).alias("ends"),
-                 F.max("all").alias("all")))
-    n = F.round("all").cast("long")
-    point = F.expr(f"pmod((slot + 0.5D) * {GOLDEN}D, 1D)") * F.col("all")
-    dealt = (ends.select("ends", "all", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(n, F.lit(1)) - 1)).alias("slot"))
-             .withColumn("point", point)
-             .withColumn("own", F.element_at(F.filter("ends", lambda e: e["upto"] > F.col("point")), 1))
-             .select("slot", "own.source_key", "own.blocks"))
-    rank = F.row_number().over(Window.partitionBy("source_key").orderBy("slot")) - 1
-    return (dealt.withColumn("rank", rank).filter(F.col("rank") < F.col("blocks") * most_repeats)
-            .select("slot", "source_key", (F.col("rank") % F.col("blocks")).alias("block"), "blocks",
-                    F.floor(F.col("rank") / F.col("blocks")).alias("pass_no")))
+           .withColumn("due", F.expr("words div source_size * blocks"
+                                     " + (words % source_size * blocks + source_size - 1) div source_size"))
+           .withColumn("upto", F.sum("due").over(Window.orderBy("source_key").rowsBetween(Window.unboundedPreceding, 0))))
+    owned = cut.select("source_key", "blocks", F.explode(F.expr("sequence(upto - due, upto - 1)")).alias("place"))
+    points = (cut.agg(F.sum("due").alias("n")).filter("n > 0")
+              .select(F.explode(F.expr("sequence(0L, n - 1)")).alias("slot"))
+              .select("slot", (F.row_number().over(Window.orderBy(F.expr(f"pmod((slot + 0.5D) * {GOLDEN}D, 1D)"), "slot")) - 1)
+                      .cast("long").alias("place")))
+    turn = (F.row_number().over(Window.partitionBy("source_key").orderBy("slot")) - 1).cast("long")
+    return (points.join(owned, "place").withColumn("turn", turn)
+            .select("slot", "source_key", F.expr("turn % blocks").alias("block"), "blocks", F.expr("turn div blocks").alias("pass_no")))
+
+
+def measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``size`` in words and ``shuffle_key``, a hash of id and text that puts them in random order."""
+    return (docs.withColumn("size", word_count(F.col("text")))
+            .withColumn("shuffle_key", F.xxhash64("doc_id", "text", F.lit(SHUFFLE_SEED))))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3, slots: int = SLOTS) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target``, ``taken`` and ``slots``.
 
     ``taken`` counts the words of a document that the mix takes, repeats
-    included; it never exceeds ``most_repeats`` times its ``size``.  Documents are
-    shuffled by a hash of ``doc_id``, so reruns agree; repeated rows are documents
-    of their own.  Empty and null texts have size 0 and are never taken.
+    included; it never exceeds ``most_repeats`` times its ``size``.  The words taken of
+    a source are its target, rounded.  Documents are shuffled by a hash of ``doc_id``
+    and text, so reruns agree whatever the order of the rows; repeated rows are
+    documents of their own, and so are rows that share an id or have none.  Empty and
+    null texts have size 0 and are never taken; an empty table gives an empty mix.
     ``slots`` has the place in the mix for each time a document is taken: the slot
     that takes the block in which the document begins.
     Columns of ``docs`` with these names are replaced.
     """
-    sized = docs.drop("size", "source_size", "target", "taken", "slots").withColumn("size", word_count(F.col("text")))
+    sized = measured(docs.drop("size", "source_size", "target", "taken", "slots", "shuffle_key"))
     return mix_sized(sized, weights, most_repeats, slots)
 
 
 def mix_sized(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3, slots: int = SLOTS) -> DataFrame:
-    """``mix`` for documents whose ``size`` is known; it reads ``sized`` three times and needs no texts."""
+    """``mix`` for documents that ``measured`` has seen; it reads ``sized`` three times and needs no texts."""
     sized = sized.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     small = materialise(sized.groupBy("source")
                         .agg(F.sum("size").alias("source_size"))
                         .withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))), "sources")
-    targets = materialise(source_targets(small, weights, most_repeats), "targets")
-    takers = materialise(schedule(targets, slots, most_repeats).groupBy("source_key", "block").agg(
+    targets = materialise(source_targets(small, weights, most_repeats)
+                          .withColumn("words", F.round("target").cast("long")), "targets")
+    takers = materialise(schedule(targets, slots).groupBy("source_key", "block").agg(
         F.max("blocks").alias("blocks"), F.array_sort(F.collect_list("slot")).alias("slots")), "takers")
-    # Slots take blocks in turn: all blocks some number of times, then the first ones once more.
-    drawn = materialise(takers.groupBy("source_key").agg(F.max("blocks").alias("blocks"), F.sum(F.size("slots")).alias("drawn"))
-                        .join(targets, "source_key", "right").select(
-        F.col("source_key").alias("_source"), "source_size", "target", F.coalesce("blocks", F.lit(1)).alias("_blocks"),
-        F.coalesce("drawn", F.lit(0)).alias("_drawn")), "drawn")
-    mixed = F.xxhash64(F.col("doc_id"), F.lit(SHUFFLE_SEED))
-    placed = bucketed_running_sum(sized.withColumn("_order", mixed), ["_source"], [F.col("_order"), F.col("doc_id")],
-                                  F.shiftrightunsigned("_order", 64 - SHUFFLE_BUCKETS.bit_length() + 1), F.col("size"), "_end")
-    # The first words of the shuffled source that the last, unfinished pass takes.
-    rest = F.expr("((_drawn % _blocks) * source_size + _blocks - 1) div _blocks")
-    part = F.greatest(F.lit(0), F.least("size", rest - (F.col("_end") - F.col("size"))))
-    taken = (F.floor(F.col("_drawn") / F.col("_blocks")) * F.col("size") + part).cast("long")
-    # As many rows as the schedule has blocks, whatever the size of the data.
-    places = F.broadcast(takers.select(F.col("source_key").alias("_source"), F.col("block").alias("_block"), F.col("slots").alias("_slots")))
+    drawn = targets.join(takers.groupBy("source_key").agg(F.max("blocks").alias("_blocks")), "source_key", "left").select(
+        F.col("source_key").alias("_source"), "source_size", "target", "words", F.coalesce("_blocks", F.lit(1)).alias("_blocks"))
+    placed = bucketed_running_sum(sized, ["_source"], [F.col("shuffle_key"), F.col("doc_id"), F.col("size")],
+                                  F.shiftrightunsigned("shuffle_key", 64 - SHUFFLE_BUCKETS.bit_length() + 1), F.col("size"), "_end")
+    # All words some number of times, then the first ones of the shuffled source once more.
+    part = F.expr("greatest(0, least(size, words % greatest(source_size, 1) - (_end - size)))")
+    taken = (F.expr("words div greatest(source_size, 1)") * F.col("size") + part).cast("long")
+    places = takers.select(F.col("source_key").alias("_source"), F.col("block").alias("_block"), F.col("slots").alias("_slots"))
     return (placed.join(drawn, "_source").withColumn("taken", taken)
             .withColumn("_block", F.expr("(_end - size) * _blocks div greatest(source_size, 1)")).join(places, ["_source", "_block"], "left")
             .withColumn("slots", F.when(F.col("taken") > 0, F.col("_slots")).otherwise(F.array().cast("array<bigint>")))
-            .drop("_source", "_order", "_end", "_blocks", "_drawn", "_block", "_slots"))
+            .drop("_source", "shuffle_key", "_end", "_blocks", "words", "_block", "_slots"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
     """The documents of the mix: each text once for every time it is taken, with its ``slot``.
 
     Sorted by ``slot``, every stretch holds the sources in nearly the target shares.
-
-    A document that the mix takes only in part, one at most for each source, is
-    cut after the last word taken.
+    Texts stay whole: a document that the mix takes only in part, one at most for
+    each source, is taken once more if at least half of it is due.
     """
-    mixed = mix(docs, weights, most_repeats)
-    whole, rest = F.floor(F.col("taken") / F.col("size")).cast("int"), (F.col("taken") % F.col("size")).cast("int")
-    start = F.concat(F.lit(r"(?s)^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), rest.cast("string"), F.lit("}+"))
-    text = F.when(F.col("_pass") < F.col("_whole"), F.col("text")).otherwise(
-        F.call_function("regexp_extract", F.col("text"), start, F.lit(0)))
-    return (mixed.filter("taken > 0").select("*", whole.alias("_whole"), F.posexplode("slots").alias("_pass", "slot"))
-            .select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "slot"), "slot"))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    return (mix(docs, weights, most_repeats).filter("taken > 0")
+            .select(*(c for c in docs.columns if c != "slot"), F.explode(F.slice("slots", F.lit(1), times)).alias("slot")))

@@ -61,7 +61,7 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
-    sizes = _table(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    sizes = mixing.measured(_table(spark, root, "documents").select("doc_id", "source", "text")).drop("text")
     return mixing.mix_sized(materialise(sizes, "sizes")).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
