@@ -29,6 +29,8 @@ PATTERNS = {
 # What a text must hold to be searched at all.
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 WINDOW_WORDS = 6
+# Not within a label that ``sanitise`` puts in.
+_NO_LABEL = r"(?!(?<=\[)(?:" + "|".join(k.upper() for k in PATTERNS) + r")\])"
 BROADCAST_TERMS = 1 << 17
 _WORDS = r"[\p{L}\p{N}]{3,}"
 
@@ -54,11 +56,21 @@ def _valid(kind: str, text: Column) -> Column:
     return F.lit(True)
 
 
-SPAN = "array<struct<start:int,kind:int,end:int,value:string,before:string,after:string>>"
+SPAN = "array<struct<start:int,kind:int,end:int,value:string,near:array<string>>>"
+# A text up to its sixth word: other characters and shorter words are passed over, however many there are.
+_HEAD = rf"^(?:(?:[^\p{{L}}\p{{N}}]++|[\p{{L}}\p{{N}}]{{1,2}}+(?![\p{{L}}\p{{N}}]))*+[\p{{L}}\p{{N}}]{{3,}}+){{0,{WINDOW_WORDS}}}+"
+
+
+def _near(before: Column, after: Column) -> Column:
+    """The different words among the ``WINDOW_WORDS`` on each side of an entity."""
+    def words(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(_WORDS), F.lit(0))
+    return F.array_distinct(F.concat(words(F.reverse(F.regexp_extract(F.reverse(before), _HEAD, 0))),
+                                     words(F.regexp_extract(after, _HEAD, 0))))
 
 
 def _spans(text: Column, kind: str, number: int) -> Column:
-    """Valid matches of a kind in code points, with the text that stands before and after each."""
+    """Valid matches of a kind in code points, with the words around each."""
     pattern = F.lit(PATTERNS[kind])
     found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, PATTERNS[kind], -1)
     placed = F.aggregate(
@@ -70,7 +82,7 @@ def _spans(text: Column, kind: str, number: int) -> Column:
             F.concat(a["spans"], F.array(F.struct(
                 (a["at"] + F.length(m["before"])).alias("start"), F.lit(number).alias("kind"),
                 (a["at"] + F.length(m["before"]) + F.length(m["value"])).alias("end"), m["value"].alias("value"),
-                F.right(m["before"], F.lit(120)).alias("before"), F.left(m["after"], F.lit(120)).alias("after"))).cast(SPAN)).alias("spans")))["spans"]
+                _near(m["before"], m["after"]).alias("near"))).cast(SPAN)).alias("spans")))["spans"]
     has = text.contains(_NEEDS[kind]) & text.rlike(PATTERNS[kind])
     return F.when(has, F.filter(placed, lambda s: _valid(kind, s["value"]))).otherwise(F.array().cast(SPAN))
 
@@ -81,14 +93,6 @@ def find(docs: DataFrame) -> DataFrame:
     return docs.withColumn("entities", F.array_sort(F.concat(*(_spans(text, k, i) for i, k in enumerate(PATTERNS)))))
 
 
-def _near(entity: Column) -> Column:
-    """The different words among the ``WINDOW_WORDS`` on each side of an entity."""
-    def words(text: Column) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(_WORDS), F.lit(0))
-    return F.array_distinct(F.concat(F.reverse(F.slice(F.reverse(words(entity["before"])), 1, WINDOW_WORDS)),
-                                     F.slice(words(entity["after"]), 1, WINDOW_WORDS)))
-
-
 def _words(docs: DataFrame) -> DataFrame:
     """``(_key, term)``: the different words of each text."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORDS), F.lit(0))
@@ -105,13 +109,13 @@ def revealing_terms(docs: DataFrame, found: DataFrame, least_contexts: int = 3,
     must do so in ``least_contexts`` different contexts, as copies of a text prove nothing.
     """
     contexts = materialise(found.select(F.explode("entities").alias("e")).select(
-        F.col("e.kind").alias("kind"), F.col("e.value").alias("value"), _near(F.col("e")).alias("terms")).distinct(), "contexts")
+        F.col("e.kind").alias("kind"), F.col("e.value").alias("value"), F.col("e.near").alias("terms")).distinct(), "contexts")
     proven = materialise(contexts.select("kind", "value", F.explode("terms").alias("term")).groupBy("kind", "value", "term")
                          .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_contexts).drop("n"), "proven")
     total = float(max(docs.count(), 1))
     named = F.array_distinct(F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), e["value"].alias("value"))))
     entity = found.select(F.explode(named).alias("e")).groupBy("e.kind", "e.value").agg(F.count(F.lit(1)).alias("n_entity"))
-    meeting = F.array_distinct(F.flatten(F.transform("entities", lambda e: F.transform(_near(e), lambda t: F.struct(
+    meeting = F.array_distinct(F.flatten(F.transform("entities", lambda e: F.transform(e["near"], lambda t: F.struct(
         e["kind"].alias("kind"), e["value"].alias("value"), t.alias("term"))))))
     both = (found.select(F.explode(meeting).alias("m")).groupBy("m.kind", "m.value", "m.term").agg(F.count(F.lit(1)).alias("n_both"))
             .join(proven, ["kind", "value", "term"]).join(entity, ["kind", "value"]))
@@ -138,7 +142,7 @@ def _key(docs: DataFrame) -> Column:
 def protect(docs: DataFrame, least_contexts: int = 3, disclosure: float = 0.8) -> DataFrame:
     """``(doc_id, entities, terms)``: spans found by form, and those of revealing words as ``(start, end)``.
 
-    One row for each row of ``docs``.  A null text has no spans.  Offsets count
+    One row for each row of ``docs``, none for an empty table.  A null text has no spans.  Offsets count
     code points; ends are exclusive.
     """
     found = materialise(find(docs.select("doc_id", "text")).withColumn("_key", _key(docs)).drop("text"), "entities")
@@ -162,7 +166,7 @@ def protect(docs: DataFrame, least_contexts: int = 3, disclosure: float = 0.8) -
 def sanitise(docs: DataFrame, least_contexts: int = 3, disclosure: float = 0.8) -> DataFrame:
     """``docs`` with entities in ``text`` replaced by their kind, such as ``[EMAIL]``, and revealing words by ``[...]``.
 
-    Null texts stay null.
+    Null texts stay null.  A label stays whole even where its kind is a revealing word.
     """
     keyed = docs.withColumn("_key", _key(docs))
     found = materialise(find(docs.select("doc_id", "text")).withColumn("_key", _key(docs)).drop("text")
@@ -178,5 +182,5 @@ def sanitise(docs: DataFrame, least_contexts: int = 3, disclosure: float = 0.8)
     # One step a kind, so that no step repeats the expression of the one before.
     clean = reduce(lambda d, kind: d.withColumn("text", without(F.col("text"), kind)), PATTERNS, keyed.join(patterns, "_key", "left"))
     text = F.when(F.col("pattern").isNull(), F.col("text")).otherwise(
-        F.call_function("regexp_replace", F.col("text"), F.col("pattern"), F.lit("[...]")))
+        F.call_function("regexp_replace", F.col("text"), F.concat(F.lit(_NO_LABEL), "pattern"), F.lit("[...]")))
     return clean.withColumn("text", text).select(*docs.columns)
