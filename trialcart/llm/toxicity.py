@@ -131,14 +131,18 @@ def train(labelled: DataFrame, max_features: int = 1500, min_rows: int = 5,
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> DataFrame:
-    """``(doc_id, text, toxic)`` of at most ``sample_rows`` labelled documents, half toxic if possible."""
+    """``(doc_id, toxic, text)`` of at most ``sample_rows`` labelled documents, half toxic if possible.
+
+    Of rows that share an id, one text is taken.
+    """
     chosen = None
     for toxic in (0, 1):
         some = (labels.filter(F.col("toxic") == toxic).select("doc_id", F.lit(toxic).alias("toxic"))
                 .filter("doc_id IS NOT NULL").distinct()
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows // 2))
         chosen = some if chosen is None else chosen.unionByName(some)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most sample_rows rows
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most sample_rows rows
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
 
 
 def score_column(text: Column, model: Model) -> Column:
