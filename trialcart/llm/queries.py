@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialcart.llm import bpe, mixing, near_vectors, nearest, pii, secrets, simhash, toxicity, urls
+from trialcart.llm import (alignment, bpe, divergence, extraction, mixing, near_vectors, nearest, pii, secrets, simhash,
+                           toxicity, urls)
 from trialcart.llm.common import materialise
 from trialcart.sources.tables import table_path
 
@@ -96,3 +97,21 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity score of every document."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return toxicity.score_documents(docs, _table(spark, root, "labels")).drop("text")
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer lie over every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_documents(_table(spark, root, "documents").select("doc_id", "text"),
+                                     os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.source_divergence(_table(spark, root, "documents").select("text", "lang", "source"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    found = extraction.extract_pages(_table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
