@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialcart.operators import events, orders, settlement
+from trialcart.operators.joins import join_small_side
 from trialcart.session import reliable_checkpoint
 from trialcart.sources import feeds
 from trialcart.sources.requests import validate_requests
-from trialcart.streaming.common import BatchFolders, deduplicated, use_rocksdb_state
+from trialcart.streaming.common import BatchFolders, KeyedState, deduplicated, use_rocksdb_state
 from trialcart.streaming.ingest import stream_writer
 
 ORDER_EVENTS_SCHEMA = ("request_id string, group_pos int, company_pos int, room string, event string, "
@@ -21,7 +22,7 @@ PUSH_SCHEMA = ("request_id string, group_pos int, company_id bigint, device_id s
 ROUTED_SCHEMA = ("request_id string, group_pos int, company_pos int, room string, event string, "
                  "received_at timestamp_ntz, socket_id string")
 UPDATES_SCHEMA = "request_id string, trynbuy_id bigint, room string, event string, payload string"
-KEYS_SCHEMA = "request_id string, trynbuy_id bigint, transaction_id string"
+BILLED_SCHEMA = "billed_id string"
 
 
 def start_order_events(spark: SparkSession, stream: DataFrame, out_root: str, checkpoint: str,
@@ -37,20 +38,24 @@ def start_order_events(spark: SparkSession, stream: DataFrame, out_root: str, ch
     return stream_writer(asked, checkpoint, available_now).foreachBatch(sink).start()
 
 
-def decide_with_history(batch: DataFrame, shops: DataFrame, history: DataFrame,
-                        checkpoint=None) -> DataFrame:
-    """Settlement decisions for one micro-batch given earlier accepted bills.
+def billed_ids(settlements: DataFrame) -> DataFrame:
+    """``(request_id, billed_id)``: the order and the transaction of each settlement, as far as it names them."""
+    ids = F.array(F.concat(F.lit("order "), F.col("trynbuy_id").cast("string")),
+                  F.concat(F.lit("transaction "), F.col("transaction_id")))
+    return settlements.select("request_id", F.explode(F.array_compact(ids)).alias("billed_id"))
 
-    A billed settlement whose order or transaction id was accepted in an
-    earlier batch is rejected; the rest are decided among themselves in
-    arrival order.
+
+def decide_with_history(batch: DataFrame, shops: DataFrame, billed: DataFrame, checkpoint=None) -> DataFrame:
+    """Settlement decisions for one micro-batch, given the ``billed_id`` of all bills of earlier batches.
+
+    A billed settlement whose order or transaction was billed before is rejected;
+    the rest are decided among themselves in arrival order.
     """
-    billed = F.coalesce(F.size("kept_items") > 0, F.lit(False))
-    seen_t = history.select("trynbuy_id").filter(F.col("trynbuy_id").isNotNull()).distinct()
-    seen_x = history.select("transaction_id").filter(F.col("transaction_id").isNotNull()).distinct()
-    clash = (batch.filter(billed).join(seen_t, "trynbuy_id", "left_semi").select("request_id")
-             .unionByName(batch.filter(billed).join(seen_x, "transaction_id", "left_semi").select("request_id"))
-             .distinct())
+    asked = billed_ids(batch.filter(F.coalesce(F.size("kept_items") > 0, F.lit(False))))
+    # The batch is the small side: earlier ids are read once and not shuffled.
+    clash = join_small_side(billed, asked, "billed_id").select("request_id").distinct()
+    if checkpoint:
+        clash = checkpoint(clash)
     fresh = batch.join(clash, "request_id", "left_anti")
     decided = settlement.decide_settlements(fresh, shops, checkpoint)
     rejected = (batch.join(clash, "request_id", "left_semi")
@@ -59,24 +64,35 @@ def decide_with_history(batch: DataFrame, shops: DataFrame, history: DataFrame,
     return decided.unionByName(rejected)
 
 
+class BilledIds:
+    """Orders and transactions that the stream has billed, kept from batch to batch."""
+
+    def __init__(self, spark: SparkSession, out_root: str):
+        self.spark, self.state = spark, KeyedState(spark, f"{out_root}/billed_ids", BILLED_SCHEMA, "billed_id")
+
+    def decide(self, settlements: DataFrame, shops: DataFrame, batch_id: int) -> DataFrame:
+        """Decisions for the settlements of a batch; ids of its bills are billed from the next batch on."""
+        cut = reliable_checkpoint(self.spark)
+        decided = cut(decide_with_history(settlements, shops, self.state.read_before(batch_id), cut))
+        self.state.write(billed_ids(decided.filter("accepted AND billed")).select("billed_id"), batch_id)
+        return decided
+
+
 def start_bill_events(spark: SparkSession, stream: DataFrame, shops: DataFrame, out_root: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """One empty ``bill:success`` per created bill, appended exactly once.
 
-    Accepted bill keys are kept as batch-numbered state so that a repeated
-    order or transaction id in a later batch is rejected.
+    Billed orders and transactions are kept as state, so that a repeated one in a
+    later batch is rejected.
     """
     use_rocksdb_state(spark)
     sets = feeds.settlements(validate_requests(deduplicated(stream)))
     outbox = BatchFolders(spark, f"{out_root}/outbox")
-    keys = BatchFolders(spark, f"{out_root}/accepted_keys")
+    billed = BilledIds(spark, out_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        decided = decide_with_history(batch, shops, keys.read_before(batch_id, KEYS_SCHEMA),
-                                      reliable_checkpoint(spark))
-        bills = decided.filter(F.col("accepted") & F.col("billed"))
-        keys.write(bills.select("request_id", "trynbuy_id", "transaction_id"), batch_id)
+        bills = billed.decide(batch, shops, batch_id).filter("accepted AND billed")
         outbox.write(events.bill_events(bills), batch_id)
         batch.unpersist()
 
@@ -113,17 +129,14 @@ def start_routed_events(spark: SparkSession, stream: DataFrame, shops: DataFrame
     """Order and bill events, one row for each connection in the room at that time (``events.room_members``)."""
     use_rocksdb_state(spark)
     outbox = BatchFolders(spark, f"{out_root}/outbox")
-    keys = BatchFolders(spark, f"{out_root}/accepted_keys")
+    billed = BilledIds(spark, out_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        decided = decide_with_history(feeds.settlements(batch), shops, keys.read_before(batch_id, KEYS_SCHEMA),
-                                      reliable_checkpoint(spark))
-        bills = decided.filter(F.col("accepted") & F.col("billed"))
+        bills = billed.decide(feeds.settlements(batch), shops, batch_id).filter("accepted AND billed")
         sent = (events.order_events(feeds.order_requests(batch)).drop("client_id", "status")
                 .unionByName(events.bill_events(bills).drop("payload"), allowMissingColumns=True)
                 .join(batch.select("request_id", "received_at"), "request_id"))
-        keys.write(bills.select("request_id", "trynbuy_id", "transaction_id"), batch_id)
         outbox.write(events.route_events(sent, members), batch_id)
         batch.unpersist()
 
