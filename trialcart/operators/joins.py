@@ -22,8 +22,11 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
 
 
 def join_small_side(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                    max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``big.join(small)``, broadcasting ``small`` only after a size check."""
-    if is_small(small, max_rows):
+                    max_rows: int = BROADCAST_ROWS, few: bool | None = None) -> DataFrame:
+    """``big.join(small)``, broadcasting ``small`` only after a size check.
+
+    ``few`` is the outcome of a check already made, for sides that are joined more than once.
+    """
+    if is_small(small, max_rows) if few is None else few:
         return big.join(F.broadcast(small), on, how)
     return big.join(small.hint("shuffle_hash"), on, how)
