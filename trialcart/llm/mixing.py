@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialcart.llm.common import WORD_PATTERN, materialise
+from trialcart.operators.joins import join_small_side
 from trialcart.operators.ordering import bucketed_running_sum
 
 GOLDEN = 0.6180339887498949
@@ -110,16 +111,18 @@ def mix_sized(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_rep
                           .withColumn("words", F.round("target").cast("long")), "targets")
     takers = materialise(schedule(targets, slots).groupBy("source_key", "block").agg(
         F.max("blocks").alias("blocks"), F.array_sort(F.collect_list("slot")).alias("slots")), "takers")
-    drawn = targets.join(takers.groupBy("source_key").agg(F.max("blocks").alias("_blocks")), "source_key", "left").select(
-        F.col("source_key").alias("_source"), "source_size", "target", "words", F.coalesce("_blocks", F.lit(1)).alias("_blocks"))
+    drawn = materialise(targets.join(takers.groupBy("source_key").agg(F.max("blocks").alias("_blocks")), "source_key", "left").select(
+        F.col("source_key").alias("_source"), "source_size", "target", "words", F.coalesce("_blocks", F.lit(1)).alias("_blocks")), "drawn")
     placed = bucketed_running_sum(sized, ["_source"], [F.col("shuffle_key"), F.col("doc_id"), F.col("size")],
                                   F.shiftrightunsigned("shuffle_key", 64 - SHUFFLE_BUCKETS.bit_length() + 1), F.col("size"), "_end")
     # All words some number of times, then the first ones of the shuffled source once more.
     part = F.expr("greatest(0, least(size, words % greatest(source_size, 1) - (_end - size)))")
     taken = (F.expr("words div greatest(source_size, 1)") * F.col("size") + part).cast("long")
     places = takers.select(F.col("source_key").alias("_source"), F.col("block").alias("_block"), F.col("slots").alias("_slots"))
-    return (placed.join(drawn, "_source").withColumn("taken", taken)
-            .withColumn("_block", F.expr("(_end - size) * _blocks div greatest(source_size, 1)")).join(places, ["_source", "_block"], "left")
+    # Both tables have a few rows for each source and slot, so texts usually need not be shuffled for them.
+    blocked = join_small_side(placed, drawn, "_source").withColumn("taken", taken).withColumn(
+        "_block", F.expr("(_end - size) * _blocks div greatest(source_size, 1)"))
+    return (join_small_side(blocked, places, ["_source", "_block"], "left")
             .withColumn("slots", F.when(F.col("taken") > 0, F.col("_slots")).otherwise(F.array().cast("array<bigint>")))
             .drop("_source", "shuffle_key", "_end", "_blocks", "words", "_block", "_slots"))
 
