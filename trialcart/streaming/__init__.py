@@ -6,6 +6,6 @@ nothing is dropped for lateness), and writes through ``foreachBatch`` into
 one folder per micro-batch id.  Replaying a batch after a failure rewrites
 the same folder with the same rows, so outputs are exactly once across
 restarts; progress lives in the query's checkpoint folder.  State that must
-outlive a batch (accepted bill keys, per-item stock) is kept the same way,
-as batch-numbered state folders read back by later batches.
+outlive a batch (billed ids, per-item stock) is kept by key in runs named for
+their batches (``common.KeyedState``), which later batches read back.
 """
