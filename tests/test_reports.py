@@ -62,3 +62,15 @@ def test_search_gaps_by_term_and_area(spark):
     matches = spark.createDataFrame([("a", 7), ("a", 7), ("a", 8), ("e", 7)], "request_id string, shop_id long")
     assert [tuple(r) for r in reports.search_gaps(searches, matches).orderBy("rank").collect()] == [
         ("red shirt", 129, -1, 3, 1, 2, 2, 1), ("red shirt", 129, 0, 1, 1, 1, 0, 2), ("belt", 129, 0, 1, 1, 0, 1, 3)]
+
+
+def test_search_gaps_count_matches_without_shuffling_them_by_shop(spark):
+    searches = spark.createDataFrame([("a", 1, 12.97, 77.59, "Silk"), ("b", 1, 12.97, 77.59, "silk"), ("c", None, 12.97, 77.59, "silk")],
+                                     "request_id string, client_id long, lat double, lng double, query string")
+    matches = spark.createDataFrame([("a", 7), ("a", 7), ("a", 8), ("b", 7)], "request_id string, shop_id long")
+    kept = []
+    gaps = reports.search_gaps(searches, matches, checkpoint=lambda df: kept.append(df) or df)
+    plan = kept[0]._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("hashpartitioning(")[1].split(")")[0] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert not [k for k in keys if "request_id" in k and "shop_id" in k]
+    assert [tuple(r) for r in gaps.collect()] == [("silk", 129, 775, 3, 1, 1, 2, 1)]

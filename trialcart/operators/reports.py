@@ -82,20 +82,24 @@ def tried_together(lines: DataFrame, most: int = 10) -> DataFrame:
     return both.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most)
 
 
-def search_gaps(searches: DataFrame, matches: DataFrame) -> DataFrame:
+def search_gaps(searches: DataFrame, matches: DataFrame, checkpoint=None) -> DataFrame:
     """Searches that no shop nearby could serve, by term and area, largest gap first.
 
     ``searches`` has ``request_id, client_id, lat, lng, query``, one row a search, and
     ``matches`` the shops found, ``request_id, shop_id``.  Areas are tenths of a degree.
+    Matches are far more than searches, so they are only counted where they are found.
+    ``checkpoint`` (a DataFrame -> DataFrame callable) keeps the counts, which ranking reads twice.
     """
     asked = searches.select("request_id", "client_id", F.array_join(query_tokens(F.col("query")), " ").alias("term"),
                             *(F.floor(F.col(c) * 10).cast("int").alias(f"area_{c}") for c in ("lat", "lng")))
     area = ["term", "area_lat", "area_lng"]
-    found = asked.join(matches.select("request_id", "shop_id").distinct(), "request_id", "left")
-    gaps = found.groupBy(*area).agg(
+    served = matches.filter(F.col("shop_id").isNotNull()).select("request_id").distinct().withColumn("served", F.lit(True))
+    counts = asked.join(served, "request_id", "left").groupBy(*area).agg(
         F.countDistinct("request_id").alias("searches"), F.countDistinct("client_id").alias("shoppers"),
-        F.countDistinct(F.when(F.col("shop_id").isNull(), F.col("request_id"))).alias("unmet"),
-        F.countDistinct("shop_id").alias("shops"))
+        F.countDistinct(F.when(F.col("served").isNull(), F.col("request_id"))).alias("unmet"))
+    shops = asked.join(matches.select("request_id", "shop_id"), "request_id").groupBy(*area).agg(F.countDistinct("shop_id").alias("shops"))
+    gaps = counts.join(shops, area, "left").withColumn("shops", F.coalesce("shops", F.lit(0)))
+    gaps = checkpoint(gaps) if checkpoint else gaps
     # Most terms are rare and tie on both counts, so their first letters split them further.
     bucket = F.struct((-F.col("unmet")).alias("unmet"), (-F.col("searches")).alias("searches"), F.left("term", F.lit(3)).alias("start"))
     return bucketed_row_number(gaps, [], [F.desc("unmet"), F.desc("searches"), *map(F.col, area)], bucket).select(

@@ -10,6 +10,7 @@ from trialcart.plans.accounts import upsert_device_tokens
 from trialcart.plans.discovery import search_points, shop_fuzzy_matches
 from trialcart.plans.documents import lines
 from trialcart.plans.settlement import decided
+from trialcart.session import reliable_checkpoint
 from trialcart.sources.tables import Tables
 
 
@@ -32,4 +33,5 @@ def tried_together(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return reports.search_gaps(search_points(spark, root, "/api/shops/search"), shop_fuzzy_matches(spark, root))
+    return reports.search_gaps(search_points(spark, root, "/api/shops/search"), shop_fuzzy_matches(spark, root),
+                               checkpoint=reliable_checkpoint(spark))
