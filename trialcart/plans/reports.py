@@ -10,11 +10,12 @@ from trialcart.plans.accounts import upsert_device_tokens
 from trialcart.plans.discovery import search_points, shop_fuzzy_matches
 from trialcart.plans.documents import lines
 from trialcart.plans.settlement import decided
-from trialcart.session import reliable_checkpoint
+from trialcart.session import bounded_session, reliable_checkpoint
 from trialcart.sources.tables import Tables
 
 
 def return_rates(spark: SparkSession, root: str) -> DataFrame:
+    spark = bounded_session(spark, Tables(spark, root).order_lines.count())
     return reports.return_rates(lines(spark, root))
 
 
